@@ -76,8 +76,8 @@ def build_time_dimension(spark: SparkSession, root: str) -> DataFrame:
     return time_dimension(tables.arrivals(spark, root))
 
 
-# Reference SQL (DuckDB dialect) of the fact, over a view named `arrivals`.
-ARRIVALS_FACT_SQL = """
+# Reference SQL (DuckDB dialect): the select list of the fact over a view named `arrivals`.
+FACT_COLUMNS_SELECT = """
 SELECT
   CASE WHEN isfinite(cicid) AND cicid > -2147483649 AND cicid < 2147483648
        THEN CAST(trunc(cicid) AS INTEGER) END AS immigration_id,
@@ -103,10 +103,10 @@ SELECT
        THEN DATE '1960-01-01' + CAST(trunc(depdate) AS INTEGER) END AS departure_date
 """
 
-LOAD_ARRIVALS_FACT_SQL = ARRIVALS_FACT_SQL + "FROM arrivals"
+LOAD_ARRIVALS_FACT_SQL = FACT_COLUMNS_SELECT + "FROM arrivals"
 
 # The fact with each record's landing file and landing time kept.
-ARRIVALS_FACT_WITH_SOURCE_SQL = ARRIVALS_FACT_SQL + ", landing_file, landed_at FROM arrivals"
+ARRIVALS_FACT_WITH_SOURCE_SQL = FACT_COLUMNS_SELECT + ", landing_file, landed_at FROM arrivals"
 
 BUILD_TIME_DIMENSION_SQL = f"""
 WITH fact AS ({LOAD_ARRIVALS_FACT_SQL}),

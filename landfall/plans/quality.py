@@ -20,7 +20,6 @@ from landfall.plans.fact import (ARRIVALS_FACT_WITH_SOURCE_SQL, FACT_COLUMNS,
                                  time_dimension)
 from landfall.sources import sinks, tables
 
-ONE = F.lit(1)
 
 
 def _rows(pairs: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -35,7 +34,7 @@ def _rows(pairs: list[tuple[str, DataFrame]]) -> DataFrame:
 def input_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each raw input, repeated rows and rows with NULLs included."""
     frames = [tables.read_input(spark, root, name).select(F.lit(name).alias("source"))
-              .groupBy("source").agg(F.count(ONE).alias("rows"))
+              .groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
               for name in tables.INPUT_NAMES]
     return reduce(DataFrame.unionByName, frames)
 
@@ -47,7 +46,7 @@ def input_row_audit(spark: SparkSession, root: str) -> DataFrame:
 def landing_audit(fact_with_source: DataFrame) -> DataFrame:
     """Rows per landing file and arrival month, with rows whose arrival date failed to decode."""
     return (fact_with_source.groupBy("landing_file", "Year", "Month")
-            .agg(F.max("landed_at").alias("landed_at"), F.count(ONE).alias("rows"),
+            .agg(F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("arrival_date").isNull()).alias("bad_arrival_date"))
             .select("landing_file", "landed_at", "Year", "Month", "rows", "bad_arrival_date"))
 
@@ -85,7 +84,7 @@ def unmatched_port_codes(spark: SparkSession, root: str) -> DataFrame:
     known = tables.port_codes(spark, root).select(F.col("Code").alias("i94port"))
     return (raw.join(broadcast_if_small(known), "i94port", "left_anti")
             .groupBy("i94port")
-            .agg(F.count(ONE).alias("arrivals"), F.min("m").alias("first_month"),
+            .agg(F.count(F.lit(1)).alias("arrivals"), F.min("m").alias("first_month"),
                  F.max("m").alias("last_month")))
 
 
@@ -94,7 +93,7 @@ def unmatched_citizenship_codes(spark: SparkSession, root: str) -> DataFrame:
     raw = tables.arrivals(spark, root).select(decode.to_int("i94cit").alias("country_of_citizenship"))
     names = tables.country_codes(spark, root).select(
         F.col("Code").cast("int").alias("country_of_citizenship"), "Country")
-    counts = raw.groupBy("country_of_citizenship").agg(F.count(ONE).alias("arrivals"))
+    counts = raw.groupBy("country_of_citizenship").agg(F.count(F.lit(1)).alias("arrivals"))
     joined = counts.join(broadcast_if_small(names), "country_of_citizenship", "left")
     status = (F.when(F.col("Country").isNull(), "missing")
               .when(is_invalid_country(F.col("Country")), "invalid"))
@@ -112,8 +111,8 @@ def _with_lookup_flags(fact: DataFrame, ports: DataFrame, countries: DataFrame)
 
 
 def _repeated_values(df: DataFrame, col: str) -> DataFrame:
-    return (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(ONE).alias("n"))
-            .where(F.col("n") > 1).agg(F.count(ONE).alias("v")))
+    return (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > 1).agg(F.count(F.lit(1)).alias("v")))
 
 
 def constraint_violations(fact: DataFrame, ports: DataFrame, countries: DataFrame,
@@ -152,10 +151,10 @@ def time_coverage(fact: DataFrame, time: DataFrame) -> DataFrame:
     dep = fact.where(F.col("departure_date").isNotNull()).select(F.col("departure_date").alias("d"))
     used = fact.select(F.explode(F.array("arrival_date", "departure_date")).alias("d")).distinct()
     return _rows([
-        ("arrival_date_missing", arr.join(dates, "d", "left_anti").agg(F.count(ONE))),
-        ("departure_date_missing", dep.join(dates, "d", "left_anti").agg(F.count(ONE))),
+        ("arrival_date_missing", arr.join(dates, "d", "left_anti").agg(F.count(F.lit(1)))),
+        ("departure_date_missing", dep.join(dates, "d", "left_anti").agg(F.count(F.lit(1)))),
         ("time_date_unused", time.select(F.col("sas_date").alias("d"))
-         .join(used, "d", "left_anti").agg(F.count(ONE))),
+         .join(used, "d", "left_anti").agg(F.count(F.lit(1)))),
     ])
 
 

@@ -17,11 +17,10 @@ from landfall.operators.lookup import broadcast_if_small
 from landfall.plans.fact import LOAD_ARRIVALS_FACT_SQL, arrivals_fact
 from landfall.sources import tables
 
-ONE = F.lit(1)
 
 
 def _count(name: str = "arrivals"):
-    return F.count(ONE).alias(name)
+    return F.count(F.lit(1)).alias(name)
 
 
 # ---------------------------------------------------------------- calendar
@@ -143,7 +142,7 @@ VISA_COLUMNS = {"Business": "business", "Pleasure": "pleasure", "Student": "stud
 def visa_mix_by_port(spark: SparkSession, root: str) -> DataFrame:
     """One column per decoded visa type with each port's arrivals; zero when none."""
     pivoted = (arrivals_fact(spark, root).groupBy("port_code")
-               .pivot("visa_type", list(VISA_COLUMNS)).agg(F.count(ONE)))
+               .pivot("visa_type", list(VISA_COLUMNS)).agg(F.count(F.lit(1))))
     cols = [F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("bigint").alias(n)
             for v, n in VISA_COLUMNS.items()]
     out = pivoted.select("port_code", *cols)
@@ -201,7 +200,7 @@ def stay_length_by_visa(spark: SparkSession, root: str) -> DataFrame:
     by the longest stay, not by the number of trips.
     """
     return (stays(arrivals_fact(spark, root)).groupBy("visa_type")
-            .agg(F.count(ONE).alias("trips"), F.avg("stay").alias("mean_days"),
+            .agg(F.count(F.lit(1)).alias("trips"), F.avg("stay").alias("mean_days"),
                  F.percentile("stay", 0.5).alias("median_days"),
                  F.max("stay").alias("max_days")))
 
@@ -220,7 +219,7 @@ def visitor_dates(spark: SparkSession, root: str) -> DataFrame:
 def repeat_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Admission numbers seen on two or more distinct arrival dates."""
     return (visitor_dates(spark, root).groupBy("admnum")
-            .agg(F.count(ONE).alias("visits"), F.min("arrival_date").alias("first_arrival"),
+            .agg(F.count(F.lit(1)).alias("visits"), F.min("arrival_date").alias("first_arrival"),
                  F.max("arrival_date").alias("last_arrival"))
             .where(F.col("visits") >= 2))
 
@@ -268,7 +267,7 @@ def overstay_by_citizenship(spark: SparkSession, root: str) -> DataFrame:
                          decode.sas_date("depdate").alias("departure"))
     return (checked.where(F.col("until").isNotNull() & F.col("departure").isNotNull())
             .groupBy("country_of_citizenship")
-            .agg(F.count(ONE).alias("checked"),
+            .agg(F.count(F.lit(1)).alias("checked"),
                  F.count_if(F.col("departure") > F.col("until")).alias("overstays"))
             .withColumn("rate", F.col("overstays") / F.col("checked")))
 

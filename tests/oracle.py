@@ -63,3 +63,8 @@ def assert_same(df, sql, root, digits=6):
             f"rows differ: spark {sum(got.values())} vs sql {sum(want.values())}; "
             f"missing {missing}; extra {extra}")
     return sum(got.values())
+
+
+def bag(df):
+    """The rows of a DataFrame as a multiset of tuples."""
+    return Counter(tuple(r) for r in df.collect())
