@@ -115,9 +115,17 @@ def _repeated_values(df: DataFrame, col: str) -> DataFrame:
             .where(F.col("n") > 1).agg(F.count(F.lit(1)).alias("v")))
 
 
+FACT_CHECKS = ("immigration_id_null", "arrival_date_null", "departure_date_null",
+               "port_code_unknown", "citizenship_unknown")
+
+
 def constraint_violations(fact: DataFrame, ports: DataFrame, countries: DataFrame,
                           country_table: DataFrame, city_table: DataFrame) -> DataFrame:
-    """Violations of the star schema's documented keys, NOT NULLs and foreign keys."""
+    """Violations of the star schema's documented keys, NOT NULLs and foreign keys.
+
+    The five row-level checks are conditional counts of one fact scan,
+    unpivoted into rows; key repetition needs its own grouping by the key.
+    """
     flagged = _with_lookup_flags(fact, ports, countries)
     one_pass = flagged.agg(
         F.count_if(F.col("immigration_id").isNull()).alias("immigration_id_null"),
@@ -125,13 +133,12 @@ def constraint_violations(fact: DataFrame, ports: DataFrame, countries: DataFram
         F.count_if(F.col("departure_date").isNull()).alias("departure_date_null"),
         F.count_if(F.col("_port_known").isNull()).alias("port_code_unknown"),
         F.count_if(F.col("_country_known").isNull()).alias("citizenship_unknown"))
-    pairs = [(c, one_pass.select(c)) for c in
-             ("immigration_id_null", "arrival_date_null", "departure_date_null",
-              "port_code_unknown", "citizenship_unknown")]
-    pairs += [("immigration_id_repeated", _repeated_values(fact, "immigration_id")),
-              ("country_code_repeated", _repeated_values(country_table, "Country_code")),
-              ("city_port_repeated", _repeated_values(city_table, "Port_Code"))]
-    return _rows(pairs)
+    row_checks = one_pass.unpivot([], list(FACT_CHECKS), "check", "violations")
+    return row_checks.unionByName(_rows([
+        ("immigration_id_repeated", _repeated_values(fact, "immigration_id")),
+        ("country_code_repeated", _repeated_values(country_table, "Country_code")),
+        ("city_port_repeated", _repeated_values(city_table, "Port_Code")),
+    ]))
 
 
 def constraint_report(spark: SparkSession, root: str) -> DataFrame:
@@ -145,17 +152,31 @@ def constraint_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_coverage(fact: DataFrame, time: DataFrame) -> DataFrame:
-    """Fact dates missing from the time dimension, and time rows no fact row uses."""
-    dates = broadcast_if_small(time.select(F.col("sas_date").alias("d")).distinct())
-    arr = fact.where(F.col("arrival_date").isNotNull()).select(F.col("arrival_date").alias("d"))
-    dep = fact.where(F.col("departure_date").isNotNull()).select(F.col("departure_date").alias("d"))
-    used = fact.select(F.explode(F.array("arrival_date", "departure_date")).alias("d")).distinct()
-    return _rows([
-        ("arrival_date_missing", arr.join(dates, "d", "left_anti").agg(F.count(F.lit(1)))),
-        ("departure_date_missing", dep.join(dates, "d", "left_anti").agg(F.count(F.lit(1)))),
-        ("time_date_unused", time.select(F.col("sas_date").alias("d"))
-         .join(used, "d", "left_anti").agg(F.count(F.lit(1)))),
-    ])
+    """Fact dates missing from the time dimension, and time rows no fact row uses.
+
+    Both fact dates are checked in one pass: each row yields its arrival and
+    departure date tagged with the check they belong to, joined to the
+    broadcast calendar (one row per distinct date).
+    """
+    dates = broadcast_if_small(time.select(F.col("sas_date").alias("d"), F.lit(True).alias("_known"))
+                               .distinct())
+    tagged = (fact.select(F.explode(F.array(
+        F.struct(F.lit("arrival_date_missing").alias("check"), F.col("arrival_date").alias("d")),
+        F.struct(F.lit("departure_date_missing").alias("check"), F.col("departure_date").alias("d"))
+    )).alias("t")).select("t.check", "t.d").where(F.col("d").isNotNull()))
+    missing = (tagged.join(dates, "d", "left").groupBy("check")
+               .agg(F.count_if(F.col("_known").isNull()).cast("bigint").alias("violations")))
+    checks = spark_rows_of(fact, ["arrival_date_missing", "departure_date_missing"])
+    missing = checks.join(missing, "check", "left").select(
+        "check", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
+    used = tagged.select("d").distinct()
+    unused = time.select(F.col("sas_date").alias("d")).join(used, "d", "left_anti").agg(F.count(F.lit(1)))
+    return missing.unionByName(_rows([("time_date_unused", unused)]))
+
+
+def spark_rows_of(df: DataFrame, names: list[str]) -> DataFrame:
+    """A small frame with one ``check`` row per name, in the session of ``df``."""
+    return df.sparkSession.createDataFrame([(n,) for n in names], "check string")
 
 
 def fact_time_coverage(spark: SparkSession, root: str) -> DataFrame:
