@@ -9,6 +9,8 @@ dates it lacks, and every other table is replaced whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,41 +31,63 @@ def counted(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, Obser
 
 
 def extend_time_table(spark: SparkSession, dates: DataFrame, path: str) -> None:
-    """Appends calendar rows for dates not yet stored, partitioned by year and month."""
+    """Appends calendar rows for dates not yet stored, partitioned by year and month.
+
+    The stored dates are listed when the job is planned, so the rows being
+    appended are never read back by the same job.
+    """
     if sinks.table_exists(spark, path):
         stored = spark.read.parquet(path).select("sas_date")
         dates = dates.join(stored, "sas_date", "left_anti")
-    new = dates.checkpoint()
-    sinks.append_partitioned(new, path, ["year", "month"])
+    # New dates are bounded by the calendar (at most 31 per month), so one
+    # task per month writes them without an adaptive sizing shuffle.
+    (dates.repartition("year", "month").write.mode("append")
+     .partitionBy("year", "month").parquet(path))
+
+
+def run_concurrently(tasks: list[Callable[[], None]]) -> None:
+    """Runs independent Spark jobs from separate threads; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        for done in [pool.submit(t) for t in tasks]:
+            done.result()
 
 
 def build_star(spark: SparkSession, root: str, output: str) -> dict[str, int]:
-    """Builds all seven tables under ``output``; returns rows read per input."""
+    """Builds all seven tables under ``output``; returns rows read per input.
+
+    The port list is read and published first; the other tables depend only
+    on it and on their own inputs, so they are built as concurrent jobs.
+    """
     out = output.rstrip("/")
     ports, ports_obs = counted(spark, root, "port_codes")
-    ports = ports.checkpoint()
-    observed = {"port_codes": ports_obs}
-
     sinks.overwrite(dimensions.port_dimension(ports), f"{out}/ports_table")
+    ports = sinks.read_table(spark, f"{out}/ports_table", tables.PORT_CODES_AS_DIMENSION)
+    ports = ports.select(F.col("Port_Code").alias("Code"), F.col("Port_City").alias("City"),
+                         F.col("State_Code").alias("State"))
+    observed = {"port_codes": ports_obs}
 
     codes, observed["country_codes"] = counted(spark, root, "country_codes")
     ctemps, observed["country_temperatures"] = counted(spark, root, "country_temperatures")
-    sinks.overwrite(dimensions.country_dimension(codes, ctemps), f"{out}/Country_table")
-
     demo, observed["city_demographics"] = counted(spark, root, "city_demographics")
-    sinks.overwrite(dimensions.demographics_dimension(ports, demo), f"{out}/Demographics_table")
-
     airports, observed["airport_codes"] = counted(spark, root, "airport_codes")
-    sinks.overwrite_partitioned(dimensions.airport_dimension(ports, airports),
-                                f"{out}/airports_table", ["State_Code"])
-
     raw, observed["arrivals"] = counted(spark, root, "arrivals")
-    store_fact(fact_plan.decode_arrivals(raw), f"{out}/immigrations_table")
-    extend_time_table(spark, fact_plan.time_dimension(tables.arrivals(spark, root)),
-                      f"{out}/time_table")
-
     city, observed["city_temperatures"] = counted(spark, root, "city_temperatures")
-    sinks.overwrite(dimensions.city_temperature_dimension(ports, city), f"{out}/city_temperatures")
+
+    def fact_and_time() -> None:
+        store_fact(fact_plan.decode_arrivals(raw), f"{out}/immigrations_table")
+        extend_time_table(spark, fact_plan.time_dimension(tables.arrivals(spark, root)),
+                          f"{out}/time_table")
+
+    run_concurrently([
+        fact_and_time,
+        lambda: sinks.overwrite(dimensions.country_dimension(codes, ctemps), f"{out}/Country_table"),
+        lambda: sinks.overwrite(dimensions.demographics_dimension(ports, demo),
+                                f"{out}/Demographics_table"),
+        lambda: sinks.overwrite_partitioned(dimensions.airport_dimension(ports, airports),
+                                            f"{out}/airports_table", ["State_Code"]),
+        lambda: sinks.overwrite(dimensions.city_temperature_dimension(ports, city),
+                                f"{out}/city_temperatures"),
+    ])
     return {name: int(obs.get["rows"]) for name, obs in observed.items()}
 
 

@@ -25,10 +25,16 @@ def overwrite_partitioned(df: DataFrame, path: str, cols: Sequence[str]) -> None
      .option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path))
 
 
-def overwrite_partitions(df: DataFrame, path: str, cols: Sequence[str]) -> None:
-    """Replaces only the partitions present in ``df``; every other partition is kept."""
-    (df.hint("rebalance", *cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
+def overwrite_partitions(df: DataFrame, path: str, cols: Sequence[str],
+                         rebalance: bool = True) -> None:
+    """Replaces only the partitions present in ``df``; every other partition is kept.
+
+    ``rebalance=False`` skips the sizing shuffle for outputs known to be small.
+    """
+    if rebalance:
+        df = df.hint("rebalance", *cols)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*cols).parquet(path))
 
 
 def append_partitioned(df: DataFrame, path: str, cols: Sequence[str]) -> None:

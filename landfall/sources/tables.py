@@ -30,6 +30,9 @@ ARRIVALS = _schema(
 
 PORT_CODES = _schema(("Code", S), ("City", S), ("State", S))
 
+# The port list as published in the star schema.
+PORT_CODES_AS_DIMENSION = _schema(("Port_Code", S), ("Port_City", S), ("State_Code", S))
+
 COUNTRY_CODES = _schema(("Code", T.LongType()), ("Country", S))
 
 AIRPORT_CODES = _schema(

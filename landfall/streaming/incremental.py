@@ -10,6 +10,8 @@ audit and its late-record log, keyed by landing file.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.plans.fact import FACT_COLUMNS, decode_arrivals, time_dimension
@@ -22,17 +24,26 @@ FACT_PARTITIONS = ("Year", "Month", "landing_file")
 
 
 def load_batch(spark: SparkSession, raw: DataFrame, output: str) -> None:
-    """Adds one batch of raw records to the fact, time table and side outputs."""
+    """Adds one batch of raw records to the fact, time table and side outputs.
+
+    The batch is read once into executor memory; the four writes are
+    independent and run as concurrent Spark jobs.
+    """
     raw = raw.persist()
     try:
         fact = decode_arrivals(raw, "landing_file", "landed_at")
-        sinks.overwrite_partitions(fact.select(*FACT_COLUMNS, "landing_file"),
-                                   f"{output}/immigrations_table", FACT_PARTITIONS)
-        extend_time_table(spark, time_dimension(raw), f"{output}/time_table")
-        sinks.overwrite_partitions(landing_audit(fact), f"{output}/landing_file_audit",
-                                   ["landing_file"])
-        sinks.overwrite_partitions(late_records(fact), f"{output}/late_record_log",
-                                   ["landing_file"])
+        writes = [
+            lambda: sinks.overwrite_partitions(fact.select(*FACT_COLUMNS, "landing_file"),
+                                               f"{output}/immigrations_table", FACT_PARTITIONS),
+            lambda: extend_time_table(spark, time_dimension(raw), f"{output}/time_table"),
+            lambda: sinks.overwrite_partitions(landing_audit(fact), f"{output}/landing_file_audit",
+                                               ["landing_file"], rebalance=False),
+            lambda: sinks.overwrite_partitions(late_records(fact), f"{output}/late_record_log",
+                                               ["landing_file"]),
+        ]
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for done in [pool.submit(w) for w in writes]:
+                done.result()
     finally:
         raw.unpersist()
 

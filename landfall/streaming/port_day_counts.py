@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import decode
+from landfall.plans.star import run_concurrently
 from landfall.sources import sinks
 from landfall.streaming.landing import read_landing, run_available, write_for_batch
 
@@ -40,11 +41,13 @@ def count_batch(spark: SparkSession, raw: DataFrame, batch_id: int, output: str)
                                  | (F.col("arrival_date") >= F.col("watermark")))))
         counts = (judged.where("kept").groupBy("port_code", "arrival_date")
                   .agg(F.count(F.lit(1)).alias("arrivals")))
-        write_for_batch(counts, f"{output}/partial_counts", batch_id)
-        write_for_batch(judged.agg(F.count_if(~F.col("kept")).alias("late_rows")),
-                        f"{output}/late_rows", batch_id)
-        write_for_batch(rows.agg(F.max("arrival_date").alias("max_date")),
-                        f"{output}/batch_max", batch_id)
+        run_concurrently([
+            lambda: write_for_batch(counts, f"{output}/partial_counts", batch_id),
+            lambda: write_for_batch(judged.agg(F.count_if(~F.col("kept")).alias("late_rows")),
+                                    f"{output}/late_rows", batch_id),
+            lambda: write_for_batch(rows.agg(F.max("arrival_date").alias("max_date")),
+                                    f"{output}/batch_max", batch_id),
+        ])
     finally:
         rows.unpersist()
 
