@@ -242,17 +242,19 @@ def quarantine_invalid_arrivals(spark: SparkSession, root: str,
                                 output: str | None = None) -> DataFrame:
     """Writes passing rows to the fact and failing rows, with reasons, to a quarantine.
 
-    The validated rows are checkpointed once, so both outputs come from one
-    evaluation and passing plus quarantined rows always equal the input rows.
+    Validation is a deterministic function of each input row, so the two
+    writes (each a scan of the input) split the rows exactly: passing plus
+    quarantined rows equal the input rows, also when a lost task is recomputed.
+    No copy of the validated input is staged.
     """
     from landfall.session import scratch_path
     base = output or scratch_path(spark, "quarantine")
     validated = validate_arrivals(tables.arrivals(spark, root), tables.port_codes(spark, root),
-                                  tables.country_codes(spark, root)).checkpoint()
+                                  tables.country_codes(spark, root))
     passing = validated.where(F.size("reasons") == 0).select(*FACT_COLUMNS)
     failing = validated.where(F.size("reasons") > 0).select("immigration_id", "landing_file",
                                                             "reasons")
-    sinks.append_partitioned(passing, f"{base}/immigrations_table", ["Year", "Month"])
+    sinks.overwrite_partitioned(passing, f"{base}/immigrations_table", ["Year", "Month"])
     sinks.overwrite(failing, f"{base}/quarantine")
     return sinks.read_table(spark, f"{base}/quarantine", failing.schema)
 

@@ -46,3 +46,12 @@ def test_star_build_rerun_changes_nothing(spark, sf0001, workdir):
     assert {r.table_name for r in first} == set(star.STAR_TABLES)
     audit = {r.source: r.rows for r in spark.read.parquet(f"{out}/_audit/input_rows").collect()}
     assert audit["arrivals"] == spark.read.parquet(f"{sf0001}/arrivals.parquet").count()
+
+
+def test_quarantine_splits_rows_exactly(spark, sf0001, workdir):
+    from landfall.plans import quality
+    out = f"{workdir}/q"
+    failing = quality.quarantine_invalid_arrivals(spark, sf0001, out).count()
+    passing = spark.read.parquet(f"{out}/immigrations_table").count()
+    assert failing + passing == spark.read.parquet(f"{sf0001}/arrivals.parquet").count()
+    assert failing > 0 and passing > 0
