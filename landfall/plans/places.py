@@ -46,14 +46,22 @@ def _demographic_city_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return city_arrivals(arrivals_fact(spark, root).select("port_code"), dim)
 
 
-def foreign_born_correlation(spark: SparkSession, root: str) -> DataFrame:
-    """Sample Pearson correlation across cities of foreign-born residents and arrivals."""
-    c = _demographic_city_arrivals(spark, root).where(F.col("foreign_born").isNotNull())
+def correlate_foreign_born(cities: DataFrame) -> DataFrame:
+    """Cities used and the sample Pearson correlation of foreign-born and arrivals.
+
+    NULL with fewer than two cities or a constant variable (no division by zero).
+    """
+    c = cities.where(F.col("foreign_born").isNotNull())
     fb, arr = F.col("foreign_born").cast("double"), F.col("arrivals").cast("double")
     corr = F.try_divide(F.covar_samp(fb, arr), F.stddev_samp(fb) * F.stddev_samp(arr))
     return c.agg(F.count(F.lit(1)).alias("cities"), corr.alias("correlation"))
 
 
+def foreign_born_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Sample Pearson correlation across cities of foreign-born residents and arrivals."""
+    return correlate_foreign_born(_demographic_city_arrivals(spark, root))
+
+
 def arrivals_per_capita_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals at each demographic city's ports per 1,000 residents."""
     c = _demographic_city_arrivals(spark, root)
