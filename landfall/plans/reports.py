@@ -475,3 +475,86 @@ SELECT f.*, p.City AS Port_City, p.State AS State_Code, c.Country,
 FROM fact f LEFT JOIN port_codes p ON f.port_code = p.Code
 LEFT JOIN country_codes c ON f.country_of_citizenship = c.Code
 """
+
+
+# ---------------------------------------------------------------- visa classes, states, admissions
+
+def visa_class_mix_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per port and raw visa class (B2, WT, F1, ...), with the class's share of the port."""
+    raw = tables.arrivals(spark, root).select(F.col("i94port").alias("port_code"),
+                                              F.col("visatype").alias("visa_class"))
+    counts = raw.groupBy("port_code", "visa_class").agg(_count())
+    total = F.sum("arrivals").over(Window.partitionBy("port_code"))
+    return counts.withColumn("share", F.col("arrivals") / total)
+
+
+def port_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per US state: arrivals at its ports, ports in use, and its busiest port's share.
+
+    Counts per port come from a partial aggregate; the ranking window holds at
+    most one row per port of a state.
+    """
+    from landfall.functions.codes import is_us_state
+    ports = (tables.port_codes(spark, root).where(is_us_state(F.col("State")))
+             .select(F.col("Code").alias("port_code"), F.trim("State").alias("state")))
+    per_port = (arrivals_fact(spark, root).select("port_code")
+                .join(broadcast_if_small(ports), "port_code")
+                .groupBy("state", "port_code").agg(_count()))
+    w = Window.partitionBy("state")
+    ranked = (per_port.withColumn("_r", F.row_number().over(
+        w.orderBy(F.col("arrivals").desc(), F.col("port_code"))))
+        .withColumn("_total", F.sum("arrivals").over(w))
+        .withColumn("_ports", F.count(F.lit(1)).over(w)))
+    return ranked.where(F.col("_r") == 1).select(
+        "state", F.col("_total").alias("arrivals"), F.col("_ports").alias("ports"),
+        F.col("port_code").alias("busiest_port"),
+        (F.col("arrivals") / F.col("_total")).alias("busiest_share"))
+
+
+def admission_window_by_citizenship(spark: SparkSession, root: str) -> DataFrame:
+    """Days from arrival to the admitted-until date, per citizenship: count, mean, median, longest.
+
+    Rows need both dates (admitted-until as a real MMDDYYYY date) and a window
+    of zero days or more.
+    """
+    raw = tables.arrivals(spark, root)
+    days = F.datediff(decode.admitted_until("dtaddto"), decode.sas_date("arrdate"))
+    windows = (raw.select(_citizenship(), days.alias("days"))
+               .where(F.col("days").isNotNull() & (F.col("days") >= 0)))
+    return (windows.groupBy("country_of_citizenship")
+            .agg(F.count(F.lit(1)).alias("admitted"), F.avg("days").alias("mean_days"),
+                 F.percentile("days", 0.5).alias("median_days"), F.max("days").alias("max_days")))
+
+
+VISA_CLASS_MIX_BY_PORT_SQL = """
+WITH c AS (SELECT i94port AS port_code, visatype AS visa_class, count(*) AS arrivals
+           FROM arrivals GROUP BY ALL)
+SELECT *, arrivals / sum(arrivals) OVER (PARTITION BY port_code) AS share FROM c
+"""
+
+PORT_STATE_SUMMARY_SQL = f"""{_FACT},
+p AS (SELECT Code, trim(State, ' ') AS state FROM port_codes WHERE trim(State, ' ') IN
+      ('AL','AK','AZ','AR','CA','CO','CT','DE','FL','GA','HI','ID','IL','IN','IA','KS','KY','LA',
+       'ME','MD','MA','MI','MN','MS','MO','MT','NE','NV','NH','NJ','NM','NY','NC','ND','OH','OK',
+       'OR','PA','RI','SC','SD','TN','TX','UT','VT','VA','WA','WV','WI','WY','DC','PR','GU','VI')),
+c AS (SELECT p.state, f.port_code, count(*) AS arrivals FROM fact f JOIN p ON f.port_code = p.Code
+      GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY state ORDER BY arrivals DESC, port_code) AS rn,
+             sum(arrivals) OVER (PARTITION BY state) AS total, count(*) OVER (PARTITION BY state) AS n
+      FROM c)
+SELECT state, CAST(total AS BIGINT) AS arrivals, n AS ports, port_code AS busiest_port,
+       arrivals / total AS busiest_share
+FROM r WHERE rn = 1
+"""
+
+ADMISSION_WINDOW_BY_CITIZENSHIP_SQL = f"""
+WITH r AS (
+  SELECT {_CIT} AS cit,
+         CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}')
+              THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END
+         - {_SAS.format(c='arrdate')} AS days
+  FROM arrivals)
+SELECT cit AS country_of_citizenship, count(*) AS admitted, avg(days) AS mean_days,
+       CAST(median(days) AS DOUBLE) AS median_days, CAST(max(days) AS INTEGER) AS max_days
+FROM r WHERE days IS NOT NULL AND days >= 0 GROUP BY cit
+"""
