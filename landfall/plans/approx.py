@@ -58,10 +58,9 @@ def approx_stay_quantiles(spark: SparkSession, root: str) -> DataFrame:
                     F.col("q")[2].cast("int").alias("p99_days")))
 
 
-def approx_top_flights(spark: SparkSession, root: str, share: float = HEAVY_FLIGHT_SHARE) -> DataFrame:
+def heavy_flights(fact: DataFrame, share: float = HEAVY_FLIGHT_SHARE) -> DataFrame:
     """Flights (airline, number) carrying at least ``share`` of all flown arrivals."""
-    flown = (arrivals_fact(spark, root)
-             .where(F.col("arrival_airline").isNotNull() & F.col("arrival_flightnumber").isNotNull())
+    flown = (fact.where(F.col("arrival_airline").isNotNull() & F.col("arrival_flightnumber").isNotNull())
              .select("arrival_airline", "arrival_flightnumber"))
     counts = (flown.groupBy("arrival_airline", "arrival_flightnumber")
               .agg(F.count(F.lit(1)).alias("arrivals_estimate")))
@@ -71,6 +70,10 @@ def approx_top_flights(spark: SparkSession, root: str, share: float = HEAVY_FLIG
             .select("arrival_airline", "arrival_flightnumber", "arrivals_estimate"))
 
 
+def approx_top_flights(spark: SparkSession, root: str, share: float = HEAVY_FLIGHT_SHARE) -> DataFrame:
+    return heavy_flights(arrivals_fact(spark, root), share)
+
+
 def stratified_arrival_sample(spark: SparkSession, root: str, fraction: float = SAMPLE_FRACTION,
                               seed: int = SAMPLE_SEED) -> DataFrame:
     """Each fact row kept independently with probability ``fraction``; fixed seed.
@@ -79,3 +82,12 @@ def stratified_arrival_sample(spark: SparkSession, root: str, fraction: float =
     rate, with no per-stratum bookkeeping and no shuffle.
     """
     return arrivals_fact(spark, root).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# The heavy-flight job counts exactly, so its result can be stated in SQL (DuckDB).
+APPROX_TOP_FLIGHTS_SQL = """
+WITH f AS (SELECT airline AS arrival_airline, fltno AS arrival_flightnumber FROM arrivals
+           WHERE airline IS NOT NULL AND fltno IS NOT NULL),
+c AS (SELECT arrival_airline, arrival_flightnumber, count(*) AS arrivals_estimate FROM f GROUP BY ALL)
+SELECT * FROM c WHERE arrivals_estimate >= 0.005 * (SELECT count(*) FROM f)
+"""

@@ -81,3 +81,13 @@ def test_sample_is_stratified_and_repeatable(spark, sf001):
         n = r["count"]
         k = sizes.get((r.Year, r.Month), 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(n * 0.0099) + 1
+
+
+def test_heavy_flights_on_built_rows(spark):
+    # Made-up flights: AA 1 carries 50 of 1000 flown arrivals, BB 2 carries 4, the rest are tiny.
+    rows = [("AA", "1")] * 50 + [("BB", "2")] * 4 + [("CC", str(i)) for i in range(946)]
+    rows += [(None, "9")] * 30 + [("DD", None)] * 30  # not flown: left out of N
+    fact = spark.createDataFrame(rows, "arrival_airline string, arrival_flightnumber string")
+    got = {(r[0], r[1]): r[2] for r in approx.heavy_flights(fact).collect()}
+    assert got == {("AA", "1"): 50}
+    assert approx.heavy_flights(fact, 0.004).count() == 2
