@@ -92,18 +92,40 @@ def long_stay_pipeline() -> Pipeline:
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["f_age"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                            maxIter=50, regParam=0.01)
     return Pipeline(stages=[*idx, enc, vec, lr])
 
 
+FEATURE_COLUMNS = ("f_visa", "f_mode", "f_age")
+
+
+def training_groups(labelled: DataFrame) -> DataFrame:
+    """Training rows collapsed to distinct (features, label) with their count as weight.
+
+    The weighted log-loss over the groups equals the loss over the rows, so
+    the fit is the same, while its input is bounded by the number of feature
+    combinations (a few thousand), not by the number of arrivals.
+    """
+    return (labelled.groupBy(*FEATURE_COLUMNS, "label")
+            .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+
+
+def fit_long_stay_model(labelled_features: DataFrame):
+    """Fits the long-stay pipeline on grouped training rows (months 1-9)."""
+    train = training_groups(labelled_features.where(F.col("Month").isin(*TRAIN_MONTHS))).checkpoint()
+    return long_stay_pipeline().fit(train)
+
+
 def predict_long_stays(fact: DataFrame) -> DataFrame:
     """Probability of a stay over 30 days for labelled rows of months 10-12.
 
     Trained on labelled rows of months 1-9.
     """
     labelled = stay_features(labelled_stays(fact))
-    model = long_stay_pipeline().fit(labelled.where(F.col("Month").isin(*TRAIN_MONTHS)))
-    scored = model.transform(labelled.where(F.col("Month").isin(*FORECAST_MONTHS)))
+    model = fit_long_stay_model(labelled)
+    scored = model.transform(labelled.where(F.col("Month").isin(*FORECAST_MONTHS))
+                             .withColumn("weight", F.lit(1.0)))
     return scored.select("immigration_id", "Month", "arrival_date",
                          vector_to_array("probability")[1].alias("probability"))
 
@@ -137,6 +159,8 @@ def citizenship_mix(fact: DataFrame) -> tuple[DataFrame, int]:
 def cluster_ports(fact: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """K-means clusters of ports by the citizenship mix of their arrivals."""
     mix, _ = citizenship_mix(fact)
+    # One row per port: materialise it once so the iterations do not rescan the fact.
+    mix = mix.checkpoint()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(mix)
     return model.transform(mix).select("port_code", F.col("cluster").cast("int"), "arrivals")
 

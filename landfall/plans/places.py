@@ -31,7 +31,8 @@ def city_arrivals(fact: DataFrame, demographics_dim: DataFrame) -> DataFrame:
     cities = demographics_dim.groupBy(*CITY).agg(F.max("Foreign_born").alias("foreign_born"),
                                                  F.max("Total_Population").alias("population"))
     city_ports = demographics_dim.select(F.col("Port_Code").alias("port_code"), *CITY).distinct()
-    per_port = (fact.join(broadcast_if_small(city_ports.select("port_code").distinct()),
+    # At most one row per port code, so bounded by the (size-checked) port list.
+    per_port = (fact.join(F.broadcast(city_ports.select("port_code").distinct()),
                           "port_code", "left_semi")
                 .groupBy("port_code").agg(F.count(F.lit(1)).alias("arrivals")))
     per_city = (city_ports.join(per_port, "port_code", "left")

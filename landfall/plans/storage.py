@@ -75,7 +75,7 @@ def daily_backfill(spark: SparkSession, root: str, start: _dt.date = _dt.date(20
     path = store
     if path is None:
         path = scratch_path(spark, "immigrations_by_day")
-        fact.select(*FACT_COLUMNS).write.partitionBy("arrival_date").parquet(path)
+        sinks.overwrite_partitioned(fact.select(*FACT_COLUMNS), path, ["arrival_date"])
     backfill_days(fact, path, start, end)
     return read_days(spark, path, fact_schema(fact), start, end)
 

@@ -29,8 +29,9 @@ def test_long_stay_classifier_auc(spark, sf001):
     assert out.count() == labelled.count()
     assert out.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     features = models.stay_features(models.labelled_stays(arrivals_fact(spark, sf001)))
-    model = models.long_stay_pipeline().fit(features.where(F.col("Month") <= 9))
-    auc = BinaryClassificationEvaluator().evaluate(model.transform(features.where(F.col("Month") >= 10)))
+    model = models.fit_long_stay_model(features)
+    test = features.where(F.col("Month") >= 10).withColumn("weight", F.lit(1.0))
+    auc = BinaryClassificationEvaluator().evaluate(model.transform(test))
     assert auc >= 0.70
 
 
