@@ -9,12 +9,16 @@ partitions line up with the monthly files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import decode
 from landfall.functions.calendar import calendar_fields
-from landfall.sources import tables
+from landfall.sources import sinks, tables
+
+log = logging.getLogger(__name__)
 
 FACT_COLUMNS = (
     "immigration_id", "Year", "Month", "country_of_citizenship", "port_code",
@@ -66,14 +70,33 @@ def time_dimension(raw: DataFrame) -> DataFrame:
     return dates.select("sas_date", *calendar_fields(F.col("sas_date")))
 
 
-def load_arrivals_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, decoded arrivals fact over the raw records under ``root``."""
-    return arrivals_fact(spark, root)
+def load_arrivals_fact(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Loads the fact into ``immigrations_table`` (partitioned by Year and Month) and reads it back.
 
-
-def build_time_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Calendar dimension of every date seen in the raw arrivals under ``root``."""
-    return time_dimension(tables.arrivals(spark, root))
+    The raw records are read with their declared schema and counted while
+    the table is written (an observed metric, so no extra pass); the count
+    is logged. Months present in the input replace their stored partitions,
+    so a rerun does not duplicate rows.
+    """
+    from landfall.plans.storage import fact_schema, store_fact
+    from landfall.session import scratch_path
+    path = output or scratch_path(spark, "immigrations_table")
+    seen = Observation("arrivals_input")
+    raw = tables.arrivals(spark, root).observe(seen, F.count(F.lit(1)).alias("rows"))
+    fact = decode_arrivals(raw)
+    store_fact(fact, path)
+    log.info("arrivals rows read: %s", seen.get["rows"])
+    return sinks.read_table(spark, path, fact_schema(fact))
+
+
+def build_time_dimension(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Extends ``time_table`` (partitioned by year and month) with new dates and reads it back."""
+    from landfall.plans.star import extend_time_table
+    from landfall.session import scratch_path
+    path = output or scratch_path(spark, "time_table")
+    dims = time_dimension(tables.arrivals(spark, root))
+    extend_time_table(spark, dims, path)
+    return sinks.read_table(spark, path, dims.schema)
 
 
 # Reference SQL (DuckDB dialect): the select list of the fact over a view named `arrivals`.

@@ -55,3 +55,13 @@ def test_quarantine_splits_rows_exactly(spark, sf0001, workdir):
     passing = spark.read.parquet(f"{out}/immigrations_table").count()
     assert failing + passing == spark.read.parquet(f"{sf0001}/arrivals.parquet").count()
     assert failing > 0 and passing > 0
+
+
+def test_fact_and_time_loads_are_idempotent(spark, sf0001, workdir):
+    from landfall.plans import fact
+    f1 = bag(fact.load_arrivals_fact(spark, sf0001, f"{workdir}/fact"))
+    f2 = bag(fact.load_arrivals_fact(spark, sf0001, f"{workdir}/fact"))
+    assert f1 == f2 and sum(f1.values()) == spark.read.parquet(f"{sf0001}/arrivals.parquet").count()
+    t1 = bag(fact.build_time_dimension(spark, sf0001, f"{workdir}/time"))
+    t2 = bag(fact.build_time_dimension(spark, sf0001, f"{workdir}/time"))
+    assert t1 == t2 and max(t1.values()) == 1
