@@ -33,18 +33,23 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, table: str, staging: str) -> None:
-    """Merges decoded rows (fact columns, landing_file, landed_at) into ``table``."""
+    """Merges decoded rows (fact columns, landing_file, landed_at) into ``table``.
+
+    The merged months are staged in the shared folder first, because Spark
+    cannot replace partitions of a table while reading them. The first merge
+    writes the table directly.
+    """
+    if not sinks.table_exists(spark, table):
+        sinks.overwrite_partitions(latest_versions(batch.select(*STORED)), table, ["Year", "Month"])
+        return
     months = batch.select("Year", "Month").distinct()
-    merged_input = batch.select(*STORED)
-    if sinks.table_exists(spark, table):
-        stored = spark.read.parquet(table)
-        touched = (stored["Year"].eqNullSafe(months["Year"])
-                   & stored["Month"].eqNullSafe(months["Month"]))
-        current = stored.join(F.broadcast(months), touched, "left_semi").select(*STORED)
-        merged_input = merged_input.unionByName(current)
-    sinks.overwrite(latest_versions(merged_input), staging)
-    staged = spark.read.parquet(staging)
-    sinks.overwrite_partitions(staged, table, ["Year", "Month"])
+    stored = spark.read.parquet(table)
+    touched = (stored["Year"].eqNullSafe(months["Year"])
+               & stored["Month"].eqNullSafe(months["Month"]))
+    current = stored.join(F.broadcast(months), touched, "left_semi").select(*STORED)
+    merged = latest_versions(batch.select(*STORED).unionByName(current))
+    sinks.overwrite(merged, staging)
+    sinks.overwrite_partitions(spark.read.parquet(staging), table, ["Year", "Month"])
 
 
 def run_upsert_stream(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,
