@@ -64,7 +64,7 @@ def heavy_flights(fact: DataFrame, share: float = HEAVY_FLIGHT_SHARE) -> DataFra
              .select("arrival_airline", "arrival_flightnumber"))
     counts = (flown.groupBy("arrival_airline", "arrival_flightnumber")
               .agg(F.count(F.lit(1)).alias("arrivals_estimate")))
-    total = counts.agg(F.sum("arrivals_estimate").alias("n")).withColumn("_k", F.lit(1))
+    total = counts.agg(F.sum("arrivals_estimate").alias("n")).withColumn("_k", F.lit(1))  # one row
     return (counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
             .where(F.col("arrivals_estimate") >= F.lit(share) * F.col("n"))
             .select("arrival_airline", "arrival_flightnumber", "arrivals_estimate"))

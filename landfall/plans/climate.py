@@ -17,7 +17,6 @@ from landfall.operators.lookup import broadcast_if_small
 from landfall.operators.ranking import latest_per_key
 from landfall.plans.dimensions import RECENT_AFTER, US_COUNTRY_NAME
 from landfall.plans.fact import LOAD_ARRIVALS_FACT_SQL, arrivals_fact
-from landfall.plans.reports import port_month_counts
 from landfall.sources import tables
 
 STATION = ("City", "Country", "Latitude", "Longitude")

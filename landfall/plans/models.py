@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.calendar import days_between
+from landfall.operators.lookup import BROADCAST_MAX_ROWS
 from landfall.plans.fact import arrivals_fact
 
 FORECAST_YEAR = 2016
@@ -49,6 +50,7 @@ def forecast_port_months(fact: DataFrame, year: int = FORECAST_YEAR) -> DataFram
              .agg(F.percentile("rate", 0.5).alias("daily_rate"), F.sum("month_total").alias("all"))
              .withColumn("_k", F.lit(1)))
     months = F.explode(F.array(*[F.lit(m) for m in FORECAST_MONTHS])).alias("Month")
+    # ``level`` is a single row.
     return (ports.withColumn("_k", F.lit(1)).join(F.broadcast(level), "_k")
             .select("port_code", months, "port_total", "all", "daily_rate")
             .select("port_code", "Month",
@@ -145,7 +147,8 @@ def citizenship_mix(fact: DataFrame) -> tuple[DataFrame, int]:
     indexed = codes.withColumn("i", F.dense_rank().over(
         Window.orderBy("cit")) - 1)
     width = indexed.count()
-    shares = (counts.join(F.broadcast(indexed), "cit")
+    index = F.broadcast(indexed) if width <= BROADCAST_MAX_ROWS else indexed
+    shares = (counts.join(index, "cit")
               .withColumn("share", F.col("n") / F.sum("n").over(
                   Window.partitionBy("port_code"))))
     per_port = shares.groupBy("port_code").agg(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from landfall.functions.codes import US_STATE_CODES, is_us_state
 from landfall.functions.geo import parse_double
 from landfall.operators.components import connected_components
-from landfall.operators.lookup import broadcast_if_small
 from landfall.operators.nearest import nearest_neighbours
 from landfall.plans.dimensions import demographics_dimension, open_us_airports
 from landfall.plans.fact import LOAD_ARRIVALS_FACT_SQL, arrivals_fact

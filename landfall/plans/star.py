@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.plans import dimensions, fact as fact_plan
-from landfall.plans.storage import FACT_PARTITIONS, store_fact
+from landfall.plans.storage import store_fact
 from landfall.sources import sinks, tables
 
 STAR_TABLES = ("immigrations_table", "time_table", "ports_table", "Country_table",

@@ -62,7 +62,3 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
-
-
-def schema_of(df: DataFrame) -> T.StructType:
-    return df.schema

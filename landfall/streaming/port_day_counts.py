@@ -34,7 +34,7 @@ def count_batch(spark: SparkSession, raw: DataFrame, batch_id: int, output: str)
     rows = raw.select(F.col("i94port").alias("port_code"),
                       decode.sas_date("arrdate").alias("arrival_date")).persist()
     try:
-        mark = watermark_before(spark, output, batch_id).withColumn("_k", F.lit(1))
+        mark = watermark_before(spark, output, batch_id).withColumn("_k", F.lit(1))  # one row
         judged = (rows.withColumn("_k", F.lit(1)).join(F.broadcast(mark), "_k")
                   .withColumn("kept", F.col("arrival_date").isNotNull()
                               & (F.col("watermark").isNull()

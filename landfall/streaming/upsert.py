@@ -42,6 +42,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, staging: str)
     if not sinks.table_exists(spark, table):
         sinks.overwrite_partitions(latest_versions(batch.select(*STORED)), table, ["Year", "Month"])
         return
+    # The months one landing file touches: bounded by the calendar.
     months = batch.select("Year", "Month").distinct()
     stored = spark.read.parquet(table)
     touched = (stored["Year"].eqNullSafe(months["Year"])
