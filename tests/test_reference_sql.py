@@ -30,5 +30,12 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 
 
+@pytest.mark.parametrize("job,sql", pairs())
+def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, job, sql):
+    """The same on a small copy of the tables with NULLs, repeated rows and repeated keys."""
+    odd = f"{data_dir}/odd"
+    assert_same(job(spark, odd), sql, odd)
+
+
 def test_every_reference_sql_has_a_job():
     assert len(pairs()) >= 60
