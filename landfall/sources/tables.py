@@ -108,3 +108,14 @@ def country_temperatures(spark: SparkSession, root: str) -> DataFrame:
 
 def city_temperatures(spark: SparkSession, root: str) -> DataFrame:
     return read_input(spark, root, "city_temperatures")
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Names each raw input as a session view (arrivals, port_codes, ...) for SQL users.
+
+    Jobs themselves pass DataFrames explicitly; the views are for ad hoc
+    ``spark.sql`` over the same declared schemas.
+    """
+    for name in INPUT_NAMES:
+        read_input(spark, root, name).createOrReplaceTempView(name)
+    return list(INPUT_NAMES)
