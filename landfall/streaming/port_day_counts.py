@@ -1,16 +1,18 @@
 """Per-port daily arrival counts maintained from landing files, late records dropped.
 
-The watermark before a batch is the latest arrival date of all earlier
-batches minus 35 days; a record dated before it (or without a date) is
-dropped as late. Each batch stores its latest arrival date, its late-row
-count and its partial counts under its batch id, so the watermark of a
-replayed batch is recomputed from the same earlier batches and the replay
-rewrites the same rows. Final counts are the sum of the partial counts.
+The watermark of a landing file is the latest arrival date of all earlier
+files (in landing order) minus 35 days; a record dated before it (or
+without a date) is dropped as late. Each batch stores its latest arrival
+date, its late-row count and its partial counts under its batch id, so the
+watermark of a replayed batch is recomputed from the same earlier batches
+and the replay rewrites the same rows. Final counts are the sum of the
+partial counts. Watermarks are computed per file, so a batch may hold any
+number of files and catch up a backlog without changing the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import decode
@@ -21,21 +23,38 @@ from landfall.streaming.landing import read_landing, run_available, write_for_ba
 LATE_AFTER_DAYS = 35
 
 
-def watermark_before(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
-    """One-row frame with the watermark of a batch (NULL for the first)."""
+def latest_before(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
+    """One-row frame: the latest arrival date of all batches before ``batch_id`` (NULL if none)."""
     marks = f"{output}/batch_max"
     if not sinks.table_exists(spark, marks):
-        return spark.createDataFrame([(None,)], "watermark date")
+        return spark.createDataFrame([(None,)], "prior_max date")
     return (spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
-            .agg(F.date_sub(F.max("max_date"), LATE_AFTER_DAYS).alias("watermark")))
+            .agg(F.max("max_date").alias("prior_max")))
+
+
+def file_watermarks(rows: DataFrame, prior: DataFrame) -> DataFrame:
+    """Watermark of each landing file in a batch, in landing order (landed_at, then name).
+
+    A file's watermark is the latest arrival date of every earlier file, in
+    earlier batches or earlier in this one, minus 35 days. A batch holds a
+    handful of files, so the window over them is tiny.
+    """
+    files = rows.groupBy("landing_file").agg(F.max("landed_at").alias("t"),
+                                             F.max("arrival_date").alias("file_max"))
+    order = Window.orderBy("t", "landing_file").rowsBetween(Window.unboundedPreceding, -1)
+    return (files.withColumn("_k", F.lit(1)).join(F.broadcast(prior.withColumn("_k", F.lit(1))), "_k")
+            .withColumn("earlier", F.greatest(F.max("file_max").over(order), F.col("prior_max")))
+            .select("landing_file", F.date_sub("earlier", LATE_AFTER_DAYS).alias("watermark")))
 
 
 def count_batch(spark: SparkSession, raw: DataFrame, batch_id: int, output: str) -> None:
-    rows = raw.select(F.col("i94port").alias("port_code"),
+    """Counts one batch of landing files, dropping records older than their file's watermark."""
+    rows = raw.select(F.col("i94port").alias("port_code"), "landing_file", "landed_at",
                       decode.sas_date("arrdate").alias("arrival_date")).persist()
     try:
-        mark = watermark_before(spark, output, batch_id).withColumn("_k", F.lit(1))  # one row
-        judged = (rows.withColumn("_k", F.lit(1)).join(F.broadcast(mark), "_k")
+        marks = file_watermarks(rows, latest_before(spark, output, batch_id))
+        # One row per landing file of the batch.
+        judged = (rows.join(F.broadcast(marks), "landing_file", "left")
                   .withColumn("kept", F.col("arrival_date").isNotNull()
                               & (F.col("watermark").isNull()
                                  | (F.col("arrival_date") >= F.col("watermark")))))
@@ -53,11 +72,14 @@ def count_batch(spark: SparkSession, raw: DataFrame, batch_id: int, output: str)
 
 
 def run_port_day_counts(spark: SparkSession, landing_dir: str, output: str,
-                        checkpoint: str) -> None:
-    """Counts every landing file not processed yet, one file per batch, then stops."""
+                        checkpoint: str, files_per_batch: int = 1) -> None:
+    """Counts every landing file not processed yet, then stops.
+
+    Results do not depend on ``files_per_batch``: watermarks are per file.
+    """
     def handler(batch: DataFrame, batch_id: int) -> None:
         count_batch(spark, batch, batch_id, output)
-    run_available(read_landing(spark, landing_dir, 1), checkpoint, handler)
+    run_available(read_landing(spark, landing_dir, files_per_batch), checkpoint, handler)
 
 
 def port_day_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -120,3 +120,30 @@ def test_landing_stream_reads_files_in_order(spark, workdir):
     write_landing_file(spark, landing, "late", [record(1, 1, "AAA", D(2016, 1, 1), landing_file="b")], 2)
     write_landing_file(spark, landing, "early", [record(2, 1, "AAA", D(2016, 1, 1), landing_file="a")], 1)
     assert read_landing(spark, landing).isStreaming
+
+
+def test_port_day_counts_do_not_depend_on_batch_size(spark, workdir):
+    base = local(workdir)
+    landing = f"{base}/landing"
+    files = [("f1", [record(1, 3, "AAA", D(2016, 3, 10), landing_file="f1",
+                            landed=dt.datetime(2016, 4, 1, tzinfo=dt.timezone.utc))]),
+             ("f2", [record(2, 2, "AAA", D(2016, 2, 3), landing_file="f2",
+                            landed=dt.datetime(2016, 4, 2, tzinfo=dt.timezone.utc)),
+                     record(3, 2, "BBB", D(2016, 2, 20), landing_file="f2",
+                            landed=dt.datetime(2016, 4, 2, tzinfo=dt.timezone.utc))]),
+             ("f3", [record(4, 5, "AAA", D(2016, 5, 30), landing_file="f3",
+                            landed=dt.datetime(2016, 6, 1, tzinfo=dt.timezone.utc)),
+                     record(5, 3, "BBB", D(2016, 3, 1), landing_file="f3",
+                            landed=dt.datetime(2016, 6, 1, tzinfo=dt.timezone.utc))])]
+    for i, (name, rows) in enumerate(files):
+        write_landing_file(spark, landing, name, rows, i)
+    results = []
+    for per_batch in (1, 3):
+        out = f"{base}/out{per_batch}"
+        port_day_counts.run_port_day_counts(spark, landing, out, f"{base}/ck{per_batch}", per_batch)
+        results.append((bag(port_day_counts.port_day_counts(spark, out)),
+                        port_day_counts.late_row_count(spark, out).first()[0]))
+    assert results[0] == results[1]
+    # f2's 2016-02-03 is before 2016-03-10 minus 35 days. f3's own 2016-05-30 does not count
+    # towards f3's watermark (still 2016-02-04), so its 2016-03-01 is kept.
+    assert results[0][1] == 1
