@@ -1,38 +1,61 @@
 """Deliver each arrival record once, in the version of the earliest landing file.
 
-A record is (Year, Month, immigration_id). Streaming deduplication keeps the
-keys already delivered in the state store, so a record seen again in a later
-file is dropped; with one landing file per batch, the earliest file wins.
-Copies inside one file are identical, so any one of them is the record. The
-Parquet file sink commits each batch exactly once, so a restart neither
-loses nor repeats a record. The state holds one key per record ever
-delivered; the RocksDB state store provider keeps it on disk at scale.
+A record is (Year, Month, immigration_id). Each micro-batch first picks, per
+record, the version of its earliest file in landing order (landed_at, then
+name) with a grouped minimum, which aggregates map-side, so a record with
+very many copies never sends them all to one task. It then drops records
+that earlier batches delivered, reading only the delivered months the batch
+touches, and writes the rest under (Year, Month, batch_id). A replayed batch
+compares only against earlier batches and overwrites its own partitions, so
+a restart neither loses nor repeats a record, and a batch may hold any
+number of landing files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.plans.fact import FACT_COLUMNS, decode_arrivals
-from landfall.streaming.landing import read_landing
+from landfall.sources import sinks
+from landfall.streaming.landing import read_landing, run_available
 
 RECORD_KEY = ("Year", "Month", "immigration_id")
-
-
-def first_versions(stream: DataFrame) -> DataFrame:
-    """Decoded records with landing file, first delivery of each key only."""
-    return (decode_arrivals(stream, "landing_file")
-            .dropDuplicates(list(RECORD_KEY)))
+PARTITIONS = ("Year", "Month", "batch_id")
+
+
+def first_versions(rows: DataFrame) -> DataFrame:
+    """One row per record: the version from the earliest (landed_at, landing_file)."""
+    payload = [c for c in (*FACT_COLUMNS, "landing_file") if c not in RECORD_KEY]
+    first = F.min_by(F.struct(*payload), F.struct("landed_at", "landing_file"))
+    return (rows.groupBy(*RECORD_KEY).agg(first.alias("v"))
+            .select(*RECORD_KEY, *[F.col(f"v.{c}").alias(c) for c in payload])
+            .select(*FACT_COLUMNS, "landing_file"))
+
+
+def deliver_batch(spark: SparkSession, raw: DataFrame, batch_id: int, output: str) -> None:
+    """Writes the batch's records that no earlier batch delivered."""
+    candidates = first_versions(decode_arrivals(raw, "landing_file", "landed_at"))
+    if sinks.table_exists(spark, output):
+        # The months one batch touches: bounded by the calendar.
+        months = candidates.select("Year", "Month").distinct()
+        delivered = spark.read.parquet(output).where(F.col("batch_id") < batch_id)
+        touched = (delivered["Year"].eqNullSafe(months["Year"])
+                   & delivered["Month"].eqNullSafe(months["Month"]))
+        earlier = (delivered.join(F.broadcast(months), touched, "left_semi")
+                   .select(*RECORD_KEY))
+        seen = [candidates[c].eqNullSafe(earlier[c]) for c in RECORD_KEY]
+        candidates = candidates.join(earlier, seen[0] & seen[1] & seen[2], "left_anti")
+    sinks.overwrite_partitions(candidates.withColumn("batch_id", F.lit(batch_id)), output,
+                               PARTITIONS)
 
 
 def run_first_version_stream(spark: SparkSession, landing_dir: str, output: str,
-                             checkpoint: str) -> None:
+                             checkpoint: str, files_per_batch: int = 1) -> None:
     """Delivers the records of every landing file not processed yet, then stops."""
-    query = (first_versions(read_landing(spark, landing_dir, 1))
-             .writeStream.format("parquet").option("path", output)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        deliver_batch(spark, batch, batch_id, output)
+    run_available(read_landing(spark, landing_dir, files_per_batch), checkpoint, handler)
 
 
 def delivered(spark: SparkSession, output: str) -> DataFrame:

@@ -65,6 +65,10 @@ def test_first_version_is_delivered_once(spark, workdir):
            for r in dedup.delivered(spark, out).collect()}
     assert dedup.delivered(spark, out).count() == 2
     assert got == {7: (D(2016, 1, 9), "f1"), 8: (None, "f2")}
+    # Replaying the second file's batch (batch 1) delivers the same rows again, not more.
+    before = bag(dedup.delivered(spark, out))
+    dedup.deliver_batch(spark, spark.read.parquet(f"{landing}/f2.parquet"), 1, out)
+    assert bag(dedup.delivered(spark, out)) == before
 
 
 def test_upsert_keeps_latest_version_and_replay_is_harmless(spark, workdir):
@@ -147,3 +151,24 @@ def test_port_day_counts_do_not_depend_on_batch_size(spark, workdir):
     # f2's 2016-02-03 is before 2016-03-10 minus 35 days. f3's own 2016-05-30 does not count
     # towards f3's watermark (still 2016-02-04), so its 2016-03-01 is kept.
     assert results[0][1] == 1
+
+
+def test_first_versions_do_not_depend_on_batch_size(spark, workdir):
+    base = local(workdir)
+    landing = f"{base}/landing"
+    t = [dt.datetime(2016, m, 6, tzinfo=dt.timezone.utc) for m in (2, 3, 4)]
+    write_landing_file(spark, landing, "f1", [record(7, 1, "AAA", D(2016, 1, 5), D(2016, 1, 9),
+                                                     landing_file="f1", landed=t[0])] * 3, 1)
+    write_landing_file(spark, landing, "f2", [
+        record(7, 1, "AAA", D(2016, 1, 5), D(2016, 2, 1), landing_file="f2", landed=t[1]),
+        record(8, 2, "BBB", D(2016, 2, 5), landing_file="f2", landed=t[1])], 2)
+    write_landing_file(spark, landing, "f3", [
+        record(8, 2, "BBB", D(2016, 2, 5), D(2016, 3, 1), landing_file="f3", landed=t[2])], 3)
+    results = []
+    for per_batch in (1, 3):
+        out = f"{base}/out{per_batch}"
+        dedup.run_first_version_stream(spark, landing, out, f"{base}/ck{per_batch}", per_batch)
+        results.append(bag(dedup.delivered(spark, out)))
+    assert results[0] == results[1]
+    assert {(r[0], r[12]) for r in results[0].elements()} == {(7, "f1"), (8, "f2")}
+    assert sum(results[0].values()) == 2
