@@ -254,7 +254,8 @@ def quarantine_invalid_arrivals(spark: SparkSession, root: str,
     passing = validated.where(F.size("reasons") == 0).select(*FACT_COLUMNS)
     failing = validated.where(F.size("reasons") > 0).select("immigration_id", "landing_file",
                                                             "reasons")
-    sinks.overwrite_partitioned(passing, f"{base}/immigrations_table", ["Year", "Month"])
+    sinks.overwrite_partitioned(passing, f"{base}/immigrations_table", ["Year", "Month"],
+                                rebalance=False)
     sinks.overwrite(failing, f"{base}/quarantine")
     return sinks.read_table(spark, f"{base}/quarantine", failing.schema)
 

@@ -25,8 +25,12 @@ def fact_schema(fact: DataFrame) -> T.StructType:
 
 
 def store_fact(fact: DataFrame, path: str) -> None:
-    """Writes the fact partitioned by Year and Month, replacing only its months."""
-    sinks.overwrite_partitions(fact.select(*FACT_COLUMNS), path, FACT_PARTITIONS)
+    """Writes the fact partitioned by Year and Month, replacing only its months.
+
+    Raw records arrive ordered by monthly landing file, so each input split
+    holds essentially one month and is written as one file without a shuffle.
+    """
+    sinks.overwrite_partitions(fact.select(*FACT_COLUMNS), path, FACT_PARTITIONS, rebalance=False)
 
 
 def read_fact_month(spark: SparkSession, path: str, schema: T.StructType, year: int,
@@ -54,7 +58,7 @@ def backfill_days(fact: DataFrame, path: str, start: _dt.date, end: _dt.date) ->
     partition is untouched; rerunning gives the same table.
     """
     rows = fact.where(F.col("arrival_date").between(F.lit(start), F.lit(end)))
-    sinks.overwrite_partitions(rows.select(*FACT_COLUMNS), path, ["arrival_date"])
+    sinks.overwrite_partitions(rows.select(*FACT_COLUMNS), path, ["arrival_date"], rebalance=False)
 
 
 def read_days(spark: SparkSession, path: str, schema: T.StructType, start: _dt.date,
@@ -75,7 +79,8 @@ def daily_backfill(spark: SparkSession, root: str, start: _dt.date = _dt.date(20
     path = store
     if path is None:
         path = scratch_path(spark, "immigrations_by_day")
-        sinks.overwrite_partitioned(fact.select(*FACT_COLUMNS), path, ["arrival_date"])
+        sinks.overwrite_partitioned(fact.select(*FACT_COLUMNS), path, ["arrival_date"],
+                                    rebalance=False)
     backfill_days(fact, path, start, end)
     return read_days(spark, path, fact_schema(fact), start, end)
 

@@ -1,9 +1,12 @@
 """Writers of star schema tables and readers of what was written.
 
-Partitioned writes rebalance on the partition columns first: AQE then cuts
-large partitions into evenly sized files and merges small ones, instead of
-one file per partition value from every task (or one task per month, as a
-plain repartition by month would give).
+Partitioned writes rebalance on the partition columns by default: AQE then
+cuts large partitions into evenly sized files and merges small ones, instead
+of one file per partition value from every task (or one task per month, as
+a plain repartition by month would give). Rows that arrive already clustered
+by the partition columns (raw records ordered by monthly landing file) skip
+that shuffle with ``rebalance=False``: Spark's writer sorts each task's rows
+by partition value, so each input split becomes about one file.
 """
 
 from __future__ import annotations
@@ -19,17 +22,21 @@ def overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def overwrite_partitioned(df: DataFrame, path: str, cols: Sequence[str]) -> None:
+def overwrite_partitioned(df: DataFrame, path: str, cols: Sequence[str],
+                          rebalance: bool = True) -> None:
     """Replaces a whole partitioned table."""
-    (df.hint("rebalance", *cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path))
+    if rebalance:
+        df = df.hint("rebalance", *cols)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*cols).parquet(path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, cols: Sequence[str],
                          rebalance: bool = True) -> None:
     """Replaces only the partitions present in ``df``; every other partition is kept.
 
-    ``rebalance=False`` skips the sizing shuffle for outputs known to be small.
+    ``rebalance=False`` skips the sizing shuffle for outputs that are small or
+    already clustered by the partition columns.
     """
     if rebalance:
         df = df.hint("rebalance", *cols)
@@ -37,9 +44,12 @@ def overwrite_partitions(df: DataFrame, path: str, cols: Sequence[str],
      .partitionBy(*cols).parquet(path))
 
 
-def append_partitioned(df: DataFrame, path: str, cols: Sequence[str]) -> None:
+def append_partitioned(df: DataFrame, path: str, cols: Sequence[str],
+                       rebalance: bool = True) -> None:
     """Adds rows to a partitioned table."""
-    df.hint("rebalance", *cols).write.mode("append").partitionBy(*cols).parquet(path)
+    if rebalance:
+        df = df.hint("rebalance", *cols)
+    df.write.mode("append").partitionBy(*cols).parquet(path)
 
 
 def append(df: DataFrame, path: str) -> None:

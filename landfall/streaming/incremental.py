@@ -34,7 +34,8 @@ def load_batch(spark: SparkSession, raw: DataFrame, output: str) -> None:
         fact = decode_arrivals(raw, "landing_file", "landed_at")
         writes = [
             lambda: sinks.overwrite_partitions(fact.select(*FACT_COLUMNS, "landing_file"),
-                                               f"{output}/immigrations_table", FACT_PARTITIONS),
+                                               f"{output}/immigrations_table", FACT_PARTITIONS,
+                                               rebalance=False),
             lambda: extend_time_table(spark, time_dimension(raw), f"{output}/time_table"),
             lambda: sinks.overwrite_partitions(landing_audit(fact), f"{output}/landing_file_audit",
                                                ["landing_file"], rebalance=False),
