@@ -143,9 +143,11 @@ def citizenship_mix(fact: DataFrame) -> tuple[DataFrame, int]:
     counts = (fact.where(F.col("port_code").isNotNull())
               .withColumn("cit", F.coalesce(F.col("country_of_citizenship"), F.lit(-1)))
               .groupBy("port_code", "cit").agg(F.count(F.lit(1)).alias("n")))
+    # Distinct citizenship codes number a few hundred (the country list plus
+    # invalid codes), so numbering them in one ordered window is cheap, and a
+    # port's list of (code, share) entries is at most that long.
     codes = counts.select("cit").distinct()
-    indexed = codes.withColumn("i", F.dense_rank().over(
-        Window.orderBy("cit")) - 1)
+    indexed = codes.withColumn("i", F.dense_rank().over(Window.orderBy("cit")) - 1)
     width = indexed.count()
     index = F.broadcast(indexed) if width <= BROADCAST_MAX_ROWS else indexed
     shares = (counts.join(index, "cit")

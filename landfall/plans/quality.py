@@ -166,7 +166,7 @@ def time_coverage(fact: DataFrame, time: DataFrame) -> DataFrame:
     )).alias("t")).select("t.check", "t.d").where(F.col("d").isNotNull()))
     missing = (tagged.join(dates, "d", "left").groupBy("check")
                .agg(F.count_if(F.col("_known").isNull()).cast("bigint").alias("violations")))
-    checks = spark_rows_of(fact, ["arrival_date_missing", "departure_date_missing"])
+    checks = _check_names(fact, ["arrival_date_missing", "departure_date_missing"])
     missing = checks.join(missing, "check", "left").select(
         "check", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
     used = tagged.select("d").distinct()
@@ -174,7 +174,7 @@ def time_coverage(fact: DataFrame, time: DataFrame) -> DataFrame:
     return missing.unionByName(_rows([("time_date_unused", unused)]))
 
 
-def spark_rows_of(df: DataFrame, names: list[str]) -> DataFrame:
+def _check_names(df: DataFrame, names: list[str]) -> DataFrame:
     """A small frame with one ``check`` row per name, in the session of ``df``."""
     return df.sparkSession.createDataFrame([(n,) for n in names], "check string")
 
