@@ -154,29 +154,27 @@ def constraint_report(spark: SparkSession, root: str) -> DataFrame:
 def time_coverage(fact: DataFrame, time: DataFrame) -> DataFrame:
     """Fact dates missing from the time dimension, and time rows no fact row uses.
 
-    Both fact dates are checked in one pass: each row yields its arrival and
-    departure date tagged with the check they belong to, joined to the
-    broadcast calendar (one row per distinct date).
+    One pass over the fact counts arrival and departure rows per date (a
+    partial aggregate, so the result is one row per distinct date); those
+    few rows are then compared with the calendar.
     """
-    dates = broadcast_if_small(time.select(F.col("sas_date").alias("d"), F.lit(True).alias("_known"))
-                               .distinct())
-    tagged = (fact.select(F.explode(F.array(
-        F.struct(F.lit("arrival_date_missing").alias("check"), F.col("arrival_date").alias("d")),
-        F.struct(F.lit("departure_date_missing").alias("check"), F.col("departure_date").alias("d"))
-    )).alias("t")).select("t.check", "t.d").where(F.col("d").isNotNull()))
-    missing = (tagged.join(dates, "d", "left").groupBy("check")
-               .agg(F.count_if(F.col("_known").isNull()).cast("bigint").alias("violations")))
-    checks = _check_names(fact, ["arrival_date_missing", "departure_date_missing"])
-    missing = checks.join(missing, "check", "left").select(
-        "check", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
-    used = tagged.select("d").distinct()
-    unused = time.select(F.col("sas_date").alias("d")).join(used, "d", "left_anti").agg(F.count(F.lit(1)))
-    return missing.unionByName(_rows([("time_date_unused", unused)]))
-
-
-def _check_names(df: DataFrame, names: list[str]) -> DataFrame:
-    """A small frame with one ``check`` row per name, in the session of ``df``."""
-    return df.sparkSession.createDataFrame([(n,) for n in names], "check string")
+    per_date = (fact.select(F.explode(F.array(
+        F.struct(F.col("arrival_date").alias("d"), F.lit(1).alias("a"), F.lit(0).alias("p")),
+        F.struct(F.col("departure_date").alias("d"), F.lit(0).alias("a"), F.lit(1).alias("p"))
+    )).alias("t")).where(F.col("t.d").isNotNull())
+        .groupBy(F.col("t.d").alias("d"))
+        .agg(F.sum("t.a").alias("arrivals"), F.sum("t.p").alias("departures")))
+    calendar = time.select(F.col("sas_date").alias("d"), F.lit(True).alias("_known"))
+    both = per_date.join(calendar, "d", "full_outer")
+    counts = both.agg(
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("arrivals"))), F.lit(0))
+        .alias("arrival_date_missing"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("departures"))), F.lit(0))
+        .alias("departure_date_missing"),
+        F.count_if(F.col("_known") & F.col("arrivals").isNull()).alias("time_date_unused"))
+    names = ["arrival_date_missing", "departure_date_missing", "time_date_unused"]
+    return (counts.unpivot([], names, "check", "violations")
+            .select("check", F.col("violations").cast("bigint")))
 
 
 def fact_time_coverage(spark: SparkSession, root: str) -> DataFrame:

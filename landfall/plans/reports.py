@@ -91,13 +91,15 @@ def port_seasonality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def month_over_month_port_change(spark: SparkSession, root: str) -> DataFrame:
-    """Each port-month's arrivals beside the immediately preceding calendar month's."""
+    """Each port-month's arrivals beside the immediately preceding calendar month's.
+
+    One window over each port's months (at most twelve a year) looks at the
+    previous row and uses it only when it is exactly the month before.
+    """
     counts = port_month_counts(arrivals_fact(spark, root)).withColumn("_m", _month_index())
-    prev = counts.select("port_code", (F.col("_m") + 1).alias("_m"),
-                         F.col("arrivals").alias("prev_arrivals"))
-    joined = counts.join(prev, ["port_code", "_m"], "left")
-    prev_col = F.coalesce(F.col("prev_arrivals"), F.lit(0)).cast("bigint")
-    return (joined.withColumn("prev_arrivals", prev_col)
+    w = Window.partitionBy("port_code").orderBy("_m")
+    prev = F.when(F.lag("_m").over(w) == F.col("_m") - 1, F.lag("arrivals").over(w))
+    return (counts.withColumn("prev_arrivals", F.coalesce(prev, F.lit(0)).cast("bigint"))
             .withColumn("change", F.col("arrivals") - F.col("prev_arrivals"))
             .withColumn("pct_change", F.when(F.col("prev_arrivals") != 0,
                                              F.col("change") / F.col("prev_arrivals")))

@@ -5,6 +5,8 @@ Cities, codes and records are made up for the tests.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 
 from landfall.plans.dimensions import demographics_dimension
 from landfall.plans.fact import decode_arrivals, time_dimension
@@ -82,3 +84,16 @@ def test_city_without_arrivals_counts_zero(spark):
     got = {r.Port_City: r.arrivals for r in
            city_arrivals(spark.createDataFrame([("P3",)], "port_code string"), dim).collect()}
     assert got == {"ALPHA": 0, "BETA": 1, "GAMMA": 0}
+
+
+def test_time_coverage_counts_missing_and_unused_dates(spark):
+    from landfall.plans.quality import time_coverage
+    rows = [record(1, 4, "AAA", D(2016, 4, 3), D(2016, 4, 10)),
+            record(2, 4, "AAA", D(2016, 4, 3), None),
+            record(3, 4, "AAA", D(2016, 4, 5), D(2016, 4, 3))]
+    fact = decode_arrivals(raw(spark, rows))
+    calendar = time_dimension(raw(spark, rows)).where(F.col("sas_date") != F.lit(D(2016, 4, 3)))
+    extra = time_dimension(raw(spark, [record(9, 1, "AAA", D(2016, 1, 1))]))
+    got = {r.check: r.violations for r in time_coverage(fact, calendar.unionByName(extra)).collect()}
+    # 2016-04-03 is used by two arrivals and one departure but missing; 2016-01-01 is unused.
+    assert got == {"arrival_date_missing": 2, "departure_date_missing": 1, "time_date_unused": 1}
