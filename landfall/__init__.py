@@ -6,7 +6,7 @@ landing files incrementally, reports on data quality and answers analytical
 questions about where visitors arrive and where they come from.
 
 Every job is a DataFrame transformation that runs on the caller's
-SparkSession; nothing is collected to the driver.
+SparkSession; no table is collected to the driver.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
