@@ -117,3 +117,16 @@ def test_nearest_neighbours_exact(spark):
         best = min((_haversine(p, q), o) for o, q in pts.items() if o != k)
         assert got[k][0] == best[1], k
         assert got[k][1] == pytest.approx(best[0], abs=1e-6)
+
+
+def test_nearest_neighbours_across_the_antimeridian_and_pole(spark):
+    pts = {"east": (10.0, 179.99), "west": (10.0, -179.99), "far": (10.0, 170.0),
+           "pole_a": (89.99, 0.0), "pole_b": (89.99, 180.0), "mid": (0.0, 0.0)}
+    df = spark.createDataFrame([(k, v[0], v[1]) for k, v in pts.items()],
+                               "id string, lat double, lon double")
+    got = {r.id: r.nearest_id for r in nearest_neighbours(df, "id", "lat", "lon").collect()}
+    assert got["east"] == "west" and got["west"] == "east"
+    assert got["pole_a"] == "pole_b" and got["pole_b"] == "pole_a"
+    for k, p in pts.items():
+        best = min((_haversine(p, q), o) for o, q in pts.items() if o != k)
+        assert got[k] == best[1], k
