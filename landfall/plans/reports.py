@@ -560,3 +560,37 @@ SELECT cit AS country_of_citizenship, count(*) AS admitted, avg(days) AS mean_da
        CAST(median(days) AS DOUBLE) AS median_days, CAST(max(days) AS INTEGER) AS max_days
 FROM r WHERE days IS NOT NULL AND days >= 0 GROUP BY cit
 """
+
+
+def overstay_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Overstays per arrival year and month and raw visa class, as in overstay_by_citizenship.
+
+    Checked rows have both an admitted-until date and a decoded departure
+    date; an overstay departs after the admitted-until date.
+    """
+    raw = tables.arrivals(spark, root)
+    checked = raw.select(decode.to_int("i94yr").alias("Year"), decode.to_int("i94mon").alias("Month"),
+                         F.col("visatype").alias("visa_class"),
+                         decode.admitted_until("dtaddto").alias("until"),
+                         decode.sas_date("depdate").alias("departure"))
+    return (checked.where(F.col("until").isNotNull() & F.col("departure").isNotNull())
+            .groupBy("Year", "Month", "visa_class")
+            .agg(F.count(F.lit(1)).alias("checked"),
+                 F.count_if(F.col("departure") > F.col("until")).alias("overstays"))
+            .withColumn("rate", F.col("overstays") / F.col("checked")))
+
+
+OVERSTAY_TREND_BY_MONTH_SQL = f"""
+WITH r AS (
+  SELECT CASE WHEN isfinite(i94yr) THEN CAST(trunc(i94yr) AS INTEGER) END AS "Year",
+         CASE WHEN isfinite(i94mon) THEN CAST(trunc(i94mon) AS INTEGER) END AS "Month",
+         visatype AS visa_class,
+         CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}')
+              THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS until,
+         {_SAS.format(c='depdate')} AS departure
+  FROM arrivals)
+SELECT "Year", "Month", visa_class, count(*) AS checked,
+       count(*) FILTER (WHERE departure > until) AS overstays,
+       (count(*) FILTER (WHERE departure > until)) / count(*) AS rate
+FROM r WHERE until IS NOT NULL AND departure IS NOT NULL GROUP BY ALL
+"""
