@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): component is the smallest id reachable from each node.
 
     ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either direction).
@@ -26,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
             .where(F.col("src") != F.col("dst")).distinct()).checkpoint()
     labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = (both.join(labels.withColumnRenamed("id", "src"), "src")
                   .select(F.col("dst").alias("id"), "label"))
         best = (labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label")))
