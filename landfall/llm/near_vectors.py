@@ -15,13 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.common import pair_blocks, spanning_links, staged, table
+from landfall.llm.common import spanning_links, staged, table
 from landfall.operators.components import connected_components
 
 
+# Vectors compared at once: those that live in a cell, against all that are in it.
+OWN_ROWS, OTHER_ROWS = 1024, 8192
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     vectors = np.asarray(vectors, np.float64)
     vectors = vectors / np.abs(vectors).max(1, keepdims=True)
@@ -51,32 +55,49 @@ def cells_of(vectors: np.ndarray, centers: np.ndarray, similarity: float) -> tup
 
 
 def _block_links(block: pa.Table, similarity: float) -> pa.Table:
-    """Weighted link counts and spanning links of the vectors that meet in one block of a cell."""
-    cell, split = block["cell"][0].as_py(), block["lo"][0].as_py() != block["hi"][0].as_py()
-    ids, home, side, copies = (block[c].to_numpy() for c in ("id", "home", "side", "copies"))
-    vectors = np.stack(block["unit"].to_numpy())
-    cells = [set(c) for c in block["cells"].to_pylist()]
-    a = np.flatnonzero(side == block["lo"][0].as_py()) if split else np.arange(len(ids))
-    b = np.flatnonzero(side == block["hi"][0].as_py()) if split else a
-    near = vectors[a] @ vectors[b].T >= similarity
-    if not split:
-        np.fill_diagonal(near, False)
-    # Two vectors can meet in several cells; the lowest that holds both counts their link.
-    lower = sorted({c for held in cells for c in held if c < cell})
-    holds = np.array([[c in held for c in lower] for held in cells], np.float32).reshape(len(ids), len(lower))
-    near &= holds[a] @ holds[b].T == 0
-    links = np.bincount(a, near @ copies[b], len(ids))
-    if split:
-        links += np.bincount(b, near.T @ copies[a], len(ids))
+    """Weighted link counts and spanning links between a cell's own vectors and others in it.
+
+    Two vectors of one cell meet twice, and so do two that visit each other's cells; each time
+    the cell's own one counts the other. Where only one visits, both are counted here.
+    """
+    ids, home, role, copies = (block[c].to_numpy() for c in ("id", "home", "role", "copies"))
+    vectors, cells = np.stack(block["unit"].to_numpy()), block["cells"].to_numpy()
+    a, b = np.flatnonzero(role == 0), np.flatnonzero(role == 1)
+    near = (vectors[a] @ vectors[b].T >= similarity) & (ids[a, None] != ids[b])
+    some = near.any(1)
+    a, near = a[some], near[some]
+    homes, place = np.unique(home[b], return_inverse=True)
+    visits = np.array([np.isin(homes, cells[i]) for i in a], bool).reshape(len(a), len(homes))
+    links = np.bincount(a, near @ copies[b], len(ids)) + np.bincount(b, copies[a] @ (near & ~visits[:, place]), len(ids))
     src, dst = spanning_links(near, ids[a], ids[b])
     some = links > 0
-    none = np.zeros(len(src), np.int64)
     return pa.table({"src": np.r_[ids[some], src], "dst": np.r_[ids[some], dst],
-                     "links": np.r_[links[some].astype(np.int64), none]})
+                     "links": np.r_[links[some].astype(np.int64), np.zeros(len(src), np.int64)]})
+
+
+def _meeting_places(held: DataFrame, own_rows: int, other_rows: int) -> DataFrame:
+    """Rows of each cell dealt over blocks, so that its own vectors meet all others in it.
+
+    A place (cell, own, other) takes up to about ``own_rows`` vectors that live in the cell
+    (role 0) and ``other_rows`` of all that are in it (role 1).
+    """
+    lives = F.col("cell") == F.col("home")
+    sizes = held.groupBy("cell").agg(F.count_if(lives).alias("own_count"), F.count(F.lit(1)).alias("count"))
+    own, other = (F.ceil(F.col(c) / n).cast("int") for c, n in (("own_count", own_rows), ("count", other_rows)))
+
+    def place(role: int, mine: Column, others: Column, build) -> Column:
+        dealt = F.pmod(F.xxhash64("id"), mine).cast("int")
+        return F.transform(F.sequence(F.lit(0), others - 1), lambda i: F.struct(F.lit(role).alias("role"), *build(dealt, i)))
+
+    as_own = place(0, own, other, lambda mine, i: (mine.alias("own"), i.alias("other")))
+    as_other = place(1, other, own, lambda mine, i: (i.alias("own"), mine.alias("other")))
+    return (held.join(sizes.where("own_count > 0 AND count > 1"), "cell")
+            .withColumn("place", F.explode(F.when(lives, F.concat(as_own, as_other)).otherwise(as_other)))
+            .select("cell", "id", "copies", "unit", "home", "cells", "place.*"))
 
 
 def near_vector_groups(vectors: DataFrame, similarity: float = 0.95, cell_rows: int = 1000,
-                       max_cells: int = 4096, sample_rows: int = 20000, block_rows: int = 2048) -> DataFrame:
+                       max_cells: int = 4096, sample_rows: int = 20000) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of ``vectors`` (vec_id, embedding).
 
     Rows are linked when their cosine is at least ``similarity``. Centers come from at most
@@ -113,7 +134,7 @@ def near_vector_groups(vectors: DataFrame, similarity: float = 0.95, cell_rows:
 
     held = (usable.mapInArrow(assign, "id long, copies long, unit array<double>, home long, cells array<long>")
             .withColumn("cell", F.explode("cells")))
-    found = staged(pair_blocks(held, "cell", "id", block_rows).groupBy("cell", "lo", "hi").applyInArrow(
+    found = staged(_meeting_places(held, OWN_ROWS, OTHER_ROWS).groupBy("cell", "own", "other").applyInArrow(
         lambda block: _block_links(block, similarity), "src long, dst long, links long"), "vector-links")
     links = found.where("src != dst")
     ends = links.select(F.col("src").alias("id")).union(links.select("dst"))
