@@ -2,7 +2,7 @@
 
 Reading plans one partition per archive file. A reader parses a record's headers first, and
 tests them against filters that Spark pushes down; the payload of a record that fails, or
-whose payload column is not asked for, is skipped without being read. Writing gives each task
+whose payload column is not asked for, is skipped without being decoded. Writing gives each task
 its own files, and a manifest written at the end names those of finished tasks, so what a
 lost or repeated task leaves behind is never read.
 
@@ -65,7 +65,7 @@ def read_records(file, wanted: list[str], tests: dict[str, set]) -> Iterator[tup
     """Rows of the ``wanted`` columns of records whose header columns are in ``tests``' sets.
 
     A record is judged by its headers; unless it passes and its payload is wanted, the rest of
-    it is skipped. Only records that store an HTTP message have a payload here.
+    it is skipped without being parsed. Only records that store an HTTP message have a payload here.
     """
     while headers := parse_headers(file):
         end = int(headers.get("content-length", 0))
@@ -113,14 +113,14 @@ class WarcReader(DataSourceReader):
 
 
 def record_bytes(row: Row) -> bytes:
-    """A record with the row's header columns and its payload as an HTTP response."""
+    """A record with the row's header columns and its payload as an HTTP response, gzipped on its own."""
     payload = row["payload"] or b""
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['payload_bytes']}"
             "\r\n\r\n").encode() + payload
     lines = [f"{header}: {' '.join(row[column].split())}" for column, header in HEADERS.items() if row[column]]
     head = "\r\n".join(["WARC/1.1", *lines, f"WARC-Date: {DATE}", "Content-Type: application/http; msgtype=response",
                         f"Content-Length: {len(http)}"])
-    return head.encode() + b"\r\n\r\n" + http + b"\r\n\r\n"
+    return gzip.compress(head.encode() + b"\r\n\r\n" + http + b"\r\n\r\n", 1, mtime=0)
 
 
 class WarcWriter(DataSourceWriter):
@@ -135,8 +135,8 @@ class WarcWriter(DataSourceWriter):
             if file is None or size >= FILE_BYTES:
                 if file is not None:
                     file.close()
-                names.append(f"{uuid.uuid4().hex}.warc")
-                file, size = store.open_output_stream(f"{path}/{names[-1]}"), 0
+                names.append(f"{uuid.uuid4().hex}.warc.gz")
+                file, size = store.open_output_stream(f"{path}/{names[-1]}", compression=None), 0
             size += file.write(record_bytes(row))
         if file is not None:
             file.close()
