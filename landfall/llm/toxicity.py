@@ -38,7 +38,7 @@ def word_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     part = np.zeros(len(flat) + max(PREFIXES), np.uint8)
     part[:len(flat)] = WORD[flat]
     fresh = part[:len(flat)] != 0
-    fresh[1:] &= part[:len(flat) - 1] == 0
+    fresh[1:] &= part[:max(len(flat) - 1, 0)] == 0
     firsts = offsets[:-1][offsets[:-1] < len(flat)]
     fresh[firsts] = part[firsts] != 0
     start = np.flatnonzero(fresh)
@@ -125,19 +125,23 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, positives: int = 60
                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(positives).withColumn("confirmed", F.lit(True)))
     share = min(1.0, unlabelled / max(docs.count(), 1))
     sample = (docs.select("doc_id", "text").join(F.broadcast(confirmed), "doc_id", "left")
-              .withColumn("confirmed", F.coalesce("confirmed", F.lit(False)))
-              .where(F.col("confirmed") | (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20))))
+              .select("text", F.coalesce("confirmed", F.lit(False)).alias("confirmed"),
+                      (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20)).alias("drawn"))
+              .where("confirmed OR drawn"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 buckets = np.unique(word_starts(batch["text"].slice(i, 1))[1]).astype(np.int32)
-                yield pa.record_batch([batch["confirmed"].slice(i, 1), pa.array([buckets.tobytes()], pa.binary())],
-                                      names=["confirmed", "buckets"])
-
-    rows = sample.mapInArrow(features, "confirmed boolean, buckets binary").limit(2 * (positives + unlabelled)).toArrow()
-    toxic = np.array(rows["confirmed"].to_pylist(), bool)
-    lists = [np.frombuffer(b, np.int32) for b in rows["buckets"].to_pylist()]
+                yield pa.record_batch([batch["confirmed"].slice(i, 1), batch["drawn"].slice(i, 1),
+                                       pa.array([buckets.tobytes()], pa.binary())], names=["confirmed", "drawn", "buckets"])
+
+    rows = (sample.mapInArrow(features, "confirmed boolean, drawn boolean, buckets binary")
+            .limit(2 * (positives + unlabelled)).toArrow().to_pylist())
+    # The unlabelled sample is drawn from all text, so a confirmed example can be in both.
+    chosen = [r["buckets"] for r in rows if r["confirmed"]]
+    toxic = np.arange(len(chosen) + sum(r["drawn"] for r in rows)) < len(chosen)
+    lists = [np.frombuffer(b, np.int32) for b in chosen + [r["buckets"] for r in rows if r["drawn"]]]
     row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     return fit(row, np.concatenate([np.zeros(0, np.int32), *lists]), toxic, prior)
 
