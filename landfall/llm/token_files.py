@@ -86,12 +86,18 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = regex.compile("|".join([*map(regex.escape, self.special), WORDS]))
-        self.plain = regex.compile(WORDS)
+        self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        self.words = regex.compile(WORDS)
         self.known: dict[str, np.ndarray] = {}
 
+    def _words(self, text: str) -> list[str]:
+        if not any(s in text for s in self.special):
+            return self.words.findall(text)
+        return [word for piece in self.split.split(text)
+                for word in ([piece] if piece in self.special else self.words.findall(piece))]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [(self.words if any(s in t for s in self.special) else self.plain).findall(t) for t in texts]
+        split = [self._words(t) for t in texts]
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         new = list(set().union(*split) - self.known.keys())
