@@ -13,15 +13,16 @@ def interpolate_linear(df: DataFrame, keys: Sequence[str], date_col: str, value_
     """Fills NULL values linearly in days between the nearest earlier and later values.
 
     The nearest known neighbours come from two window scans per series (last
-    non-NULL before, first non-NULL after), so a series is processed in one
-    sorted pass with no self-join. A NULL with no value on one side stays
+    non-NULL before, in each direction), so a series is processed in two
+    sorted passes with no self-join. A NULL with no value on one side stays
     NULL and is not flagged.
     """
     order = F.unix_date(F.col(date_col))
     w = Window.partitionBy(*keys).orderBy(order)
     known = F.when(F.col(value_col).isNotNull(), F.struct(order.alias("d"), F.col(value_col).alias("v")))
     before = F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.first(known, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+    back = Window.partitionBy(*keys).orderBy(order.desc())
+    after = F.last(known, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1))
     out = df.withColumn("_b", before).withColumn("_a", after)
     fraction = (order - F.col("_b.d")) / (F.col("_a.d") - F.col("_b.d"))
     guess = F.col("_b.v") + (F.col("_a.v") - F.col("_b.v")) * fraction

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import decode
-from landfall.plans.fact import arrivals_fact
+from landfall.plans.fact import FACT_COLUMNS, arrivals_fact, decode_arrivals
 from landfall.plans.reports import stays
 from landfall.sources import tables
 
@@ -78,10 +78,13 @@ def stratified_arrival_sample(spark: SparkSession, root: str, fraction: float =
                               seed: int = SAMPLE_SEED) -> DataFrame:
     """Each fact row kept independently with probability ``fraction``; fixed seed.
 
-    Bernoulli sampling at one rate keeps every (Year, Month) stratum at that
-    rate, with no per-stratum bookkeeping and no shuffle.
+    One rate for all rows keeps every (Year, Month) stratum at that rate, with no
+    per-stratum bookkeeping and no shuffle. A row is drawn by a hash of its place in its
+    file, so the sample does not depend on how files are split into tasks.
     """
-    return arrivals_fact(spark, root).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    drawn = tables.arrivals(spark, root).where(F.pmod(place, F.lit(1 << 30)) < fraction * (1 << 30))
+    return decode_arrivals(drawn).select(*FACT_COLUMNS)
 
 
 # The heavy-flight job counts exactly, so its result can be stated in SQL (DuckDB).

@@ -33,8 +33,8 @@ def _rows(pairs: list[tuple[str, DataFrame]]) -> DataFrame:
 
 def input_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each raw input, repeated rows and rows with NULLs included."""
-    frames = [tables.read_input(spark, root, name).select(F.lit(name).alias("source"))
-              .groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
+    frames = [tables.read_input(spark, root, name).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("source"), "rows")
               for name in tables.INPUT_NAMES]
     return reduce(DataFrame.unionByName, frames)
 
@@ -43,12 +43,12 @@ def input_row_audit(spark: SparkSession, root: str) -> DataFrame:
     return input_row_counts(spark, root)
 
 
-def landing_audit(fact_with_source: DataFrame) -> DataFrame:
+def landing_audit(fact_with_source: DataFrame, *by: str) -> DataFrame:
     """Rows per landing file and arrival month, with rows whose arrival date failed to decode."""
-    return (fact_with_source.groupBy("landing_file", "Year", "Month")
+    return (fact_with_source.groupBy("landing_file", *by, "Year", "Month")
             .agg(F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("arrival_date").isNull()).alias("bad_arrival_date"))
-            .select("landing_file", "landed_at", "Year", "Month", "rows", "bad_arrival_date"))
+            .select("landing_file", "landed_at", "Year", "Month", "rows", "bad_arrival_date", *by))
 
 
 def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -59,12 +59,12 @@ def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
 LATE_AFTER_DAYS = 40
 
 
-def late_records(fact_with_source: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
+def late_records(fact_with_source: DataFrame, *also: str, days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Records whose landing date (UTC) is more than ``days`` after their arrival date."""
     late = F.datediff(decode.utc_date(F.col("landed_at")), F.col("arrival_date"))
     return (fact_with_source.where(F.col("arrival_date").isNotNull())
             .select("immigration_id", "Year", "Month", "landing_file", "arrival_date",
-                    late.alias("days_late"))
+                    late.alias("days_late"), *also)
             .where(F.col("days_late") > days))
 
 

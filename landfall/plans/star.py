@@ -93,8 +93,8 @@ def build_star(spark: SparkSession, root: str, output: str) -> dict[str, int]:
 
 def star_row_counts(spark: SparkSession, output: str) -> DataFrame:
     """Rows held by each star table under ``output``."""
-    frames = [spark.read.parquet(f"{output.rstrip('/')}/{t}").select(F.lit(t).alias("table_name"))
-              .groupBy("table_name").agg(F.count(F.lit(1)).alias("rows")) for t in STAR_TABLES]
+    frames = [spark.read.parquet(f"{output.rstrip('/')}/{t}").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(t).alias("table_name"), "rows") for t in STAR_TABLES]
     return reduce(DataFrame.unionByName, frames)
 
 

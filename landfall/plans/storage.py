@@ -53,12 +53,18 @@ def arrivals_for_month(spark: SparkSession, root: str, year: int = 2016, month:
 def backfill_days(fact: DataFrame, path: str, start: _dt.date, end: _dt.date) -> None:
     """Rewrites the day partitions from ``start`` to ``end`` with the fact's rows for them.
 
-    Dynamic partition overwrite replaces exactly the days that have rows in
-    the range. Rows without an arrival date are never selected, so their
+    Dynamic partition overwrite replaces the days that have rows in the
+    range; stored days that have none left are overwritten with no rows. Rows without an arrival date are never selected, so their
     partition is untouched; rerunning gives the same table.
     """
     rows = fact.where(F.col("arrival_date").between(F.lit(start), F.lit(end)))
-    sinks.overwrite_partitions(rows.select(*FACT_COLUMNS), path, ["arrival_date"], rebalance=False)
+    sinks.overwrite_partitions(rows.select(*FACT_COLUMNS), path, ["arrival_date"])
+    spark = fact.sparkSession
+    stored = read_days(spark, path, fact_schema(fact), start, end).select("arrival_date").distinct()
+    emptied = stored.join(rows.select("arrival_date").distinct(), "arrival_date", "left_anti").collect()
+    for day in emptied:     # at most the days of the range
+        no_rows = spark.createDataFrame([], fact_schema(fact)).drop("arrival_date")
+        sinks.overwrite(no_rows, f"{path}/arrival_date={day.arrival_date}")
 
 
 def read_days(spark: SparkSession, path: str, schema: T.StructType, start: _dt.date,
@@ -79,8 +85,7 @@ def daily_backfill(spark: SparkSession, root: str, start: _dt.date = _dt.date(20
     path = store
     if path is None:
         path = scratch_path(spark, "immigrations_by_day")
-        sinks.overwrite_partitioned(fact.select(*FACT_COLUMNS), path, ["arrival_date"],
-                                    rebalance=False)
+        sinks.overwrite_partitioned(fact.select(*FACT_COLUMNS), path, ["arrival_date"])
     backfill_days(fact, path, start, end)
     return read_days(spark, path, fact_schema(fact), start, end)
 

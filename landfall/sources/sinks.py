@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -44,19 +45,6 @@ def overwrite_partitions(df: DataFrame, path: str, cols: Sequence[str],
      .partitionBy(*cols).parquet(path))
 
 
-def append_partitioned(df: DataFrame, path: str, cols: Sequence[str],
-                       rebalance: bool = True) -> None:
-    """Adds rows to a partitioned table."""
-    if rebalance:
-        df = df.hint("rebalance", *cols)
-    df.write.mode("append").partitionBy(*cols).parquet(path)
-
-
-def append(df: DataFrame, path: str) -> None:
-    """Adds rows to an unpartitioned table."""
-    df.write.mode("append").parquet(path)
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a written table with its declared schema, in the schema's column order.
 
@@ -67,8 +55,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed table."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """True when ``path`` holds data; a write without rows may leave a folder that has none."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.sources.tables import ARRIVALS
@@ -24,6 +25,14 @@ def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
             .parquet(landing_dir))
 
 
+def with_part(raw: DataFrame) -> DataFrame:
+    """Adds ``landing_part``, the name of the physical file each row was read from.
+
+    A landing file may be delivered in several; keyed by both names, each is stored once.
+    """
+    return raw.withColumn("landing_part", F.col("_metadata.file_name"))
+
+
 def run_available(stream: DataFrame, checkpoint: str,
                   handler: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Processes every landing file present now through ``handler``, then stops."""
@@ -36,5 +45,4 @@ def run_available(stream: DataFrame, checkpoint: str,
 
 def write_for_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Writes a batch's rows under ``batch_id=<id>``, replacing any earlier attempt."""
-    from pyspark.sql import functions as F
     sinks.overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])

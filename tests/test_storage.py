@@ -1,5 +1,6 @@
 """Stored fact: partition pruning, backfills, reruns of the star build."""
 
+from landfall.sources import sinks
 from collections import Counter
 import datetime as dt
 
@@ -65,3 +66,16 @@ def test_fact_and_time_loads_are_idempotent(spark, sf0001, workdir):
     t1 = bag(fact.build_time_dimension(spark, sf0001, f"{workdir}/time"))
     t2 = bag(fact.build_time_dimension(spark, sf0001, f"{workdir}/time"))
     assert t1 == t2 and max(t1.values()) == 1
+
+
+def test_backfill_empties_a_day_whose_rows_are_gone(spark, sf0001, workdir):
+    fact = arrivals_fact(spark, sf0001)
+    sinks.overwrite_partitioned(fact.select(*FACT_COLUMNS), workdir, ["arrival_date"])
+    gone, start, end = dt.date(2016, 4, 3), dt.date(2016, 4, 1), dt.date(2016, 4, 5)
+    stored = storage.read_days(spark, workdir, storage.fact_schema(fact), dt.date(2016, 1, 1), dt.date(2016, 12, 31))
+    before = stored.where(F.col("arrival_date") != gone).count()
+    assert stored.where(F.col("arrival_date") == gone).count() > 0
+    storage.backfill_days(fact.where(F.col("arrival_date") != gone), workdir, start, end)
+    after = storage.read_days(spark, workdir, storage.fact_schema(fact), dt.date(2016, 1, 1), dt.date(2016, 12, 31))
+    assert after.where(F.col("arrival_date") == gone).count() == 0
+    assert after.count() == before

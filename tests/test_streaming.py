@@ -10,7 +10,7 @@ from collections import Counter
 from tests.oracle import bag
 from landfall.plans.fact import decode_arrivals
 from landfall.streaming import dedup, incremental, port_day_counts, upsert
-from landfall.streaming.landing import read_landing
+from landfall.streaming.landing import read_landing, with_part
 from tests.landing import local, record, write_landing_file
 
 D = dt.date
@@ -110,7 +110,7 @@ def test_incremental_load_replay_and_restart(spark, workdir):
     incremental.run_incremental_load(spark, landing, out, ck)
     fact = incremental.loaded_fact(spark, out)
     assert sorted(r.immigration_id for r in fact.collect()) == [1, 2, 3, 4]
-    incremental.load_batch(spark, spark.read.parquet(f"{landing}/f2.parquet"), out)
+    incremental.load_batch(spark, with_part(spark.read.parquet(f"{landing}/f2.parquet")), out)
     assert sorted(r.immigration_id for r in incremental.loaded_fact(spark, out).collect()) == [1, 2, 3, 4]
     time = incremental.loaded_time(spark, out)
     dates = [r.sas_date for r in time.collect()]
@@ -119,6 +119,19 @@ def test_incremental_load_replay_and_restart(spark, workdir):
     assert spark.read.parquet(f"{out}/landing_file_audit").select("landing_file").distinct().count() == 3
 
 
+def test_landing_file_in_several_parts_loads_whole(spark, workdir):
+    landing, _, _ = _dirs(workdir)
+    for part in range(3):
+        write_landing_file(spark, landing, f"f1-{part}", [
+            record(part, 1, "AAA", D(2016, 1, 5), landing_file="f1")], part)
+    for size in (1, 1000):
+        out = f"{workdir}/out-{size}"
+        for replay in range(2):
+            incremental.run_incremental_load(spark, landing, out, f"{workdir}/ck-{size}-{replay}", size)
+            assert sorted(r.immigration_id for r in incremental.loaded_fact(spark, out).collect()) == [0, 1, 2]
+        assert spark.read.parquet(f"{out}/landing_file_audit").count() == 3
+
+
 def test_landing_stream_reads_files_in_order(spark, workdir):
     landing, _, _ = _dirs(workdir)
     write_landing_file(spark, landing, "late", [record(1, 1, "AAA", D(2016, 1, 1), landing_file="b")], 2)
