@@ -27,7 +27,7 @@ from landfall.session import scratch_path
 
 BLOCK_IDS = 1 << 20
 SLICE_BYTES = 1 << 21
-KEPT_WORDS = 300_000
+KEPT_WORDS = 1 << 19
 SAMPLE = 64
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCKS = ("part int, block int, first long, n_ids long, width int, doc_ids array<long>, ids binary, "
