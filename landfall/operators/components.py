@@ -27,16 +27,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .where(F.col("src") != F.col("dst")).distinct()).checkpoint()
     labels = ids.select("id", F.col("id").alias("label")).checkpoint()
     while True:
-        offers = (both.join(labels.withColumnRenamed("id", "src"), "src")
-                  .select(F.col("dst").alias("id"), "label"))
-        best = (labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label")))
+        offers = (both.join(labels.select(F.col("id").alias("src"), "label"), "src")
+                  .select(F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")))
+        best = (labels.select("id", "label", F.col("label").alias("old")).unionByName(offers)
+                .groupBy("id").agg(F.min("label").alias("label"), F.min("old").alias("old")))
         parent = best.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = (best.join(parent, "label", "left")
-                  .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        labels = (best.join(parent, "label", "left")
+                  .select("id", F.least("label", F.coalesce("grand", "label")).alias("label"), "old")).checkpoint()
+        if labels.where("label != old").isEmpty():
             break
     return labels.select("id", F.col("label").alias("component"))
