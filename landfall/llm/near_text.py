@@ -57,15 +57,16 @@ def fingerprint(text: str | None, words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every document, the fingerprint as a signed long."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    """``docs`` with each text replaced by its ``fingerprint``, a signed long."""
+    others = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), words) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pa.record_batch([batch["doc_id"], pa.array(prints)], names=["doc_id", "fingerprint"])
+            yield pa.record_batch([*(batch[c] for c in others), pa.array(prints)], names=[*others, "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, fingerprint long")
+    return docs.select(*others, "text").mapInArrow(
+        run, ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in others) + ", fingerprint long")
 
 
 def _remainder(words: np.ndarray) -> np.ndarray:
@@ -182,13 +183,8 @@ def near_links(prints: DataFrame, block_rows: int = 2048) -> DataFrame:
             .mapInArrow(compare, "src long, dst long").distinct())
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row of ``docs``.
-
-    Texts are linked when their fingerprints differ in at most 3 of 64 bits; ``component_id``
-    is the smallest doc_id that links reach, the row's own included. A row without a doc_id is
-    grouped like any other, but never names a group; it is null if no row of its group has one.
-    """
+def _grouped(docs: DataFrame, words: int) -> DataFrame:
+    """``docs`` (doc_id, text and others) with fingerprint and component_id in place of the text."""
     prints = staged(fingerprints(docs, words), "fingerprints")
     distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
     links = staged(near_links(distinct), "near-links")
@@ -196,8 +192,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3) -> DataFrame:
     roots = connected_components(ends, links).select(F.col("id").alias("fingerprint"), F.col("component").alias("root"))
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(rooted.join(names, "root").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+    return prints.join(rooted.join(names, "root").select("fingerprint", "component_id"), "fingerprint")
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 3) -> DataFrame:
+    """(doc_id, fingerprint, component_id) of every row of ``docs``.
+
+    Texts are linked when their fingerprints differ in at most 3 of 64 bits; ``component_id``
+    is the smallest doc_id that links reach, the row's own included. A row without a doc_id is
+    grouped like any other, but never names a group; it is null if no row of its group has one.
+    """
+    return _grouped(docs.select("doc_id", "text"), words).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def documents_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +211,17 @@ def documents_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicate_groups(table(spark, root, "documents"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose group has a smaller doc_id; rows without a doc_id stay."""
-    copies = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+def drop_near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: that with the smallest doc_id.
+
+    Of repeated rows of that document one stays. Where different texts share a doc_id, each is
+    judged by its own group. Rows without a doc_id stay.
+    """
+    text_key = F.xxhash64("text")
+    groups = staged(_grouped(docs.select("doc_id", "text", text_key.alias("text_key")), words)
+                    .where("doc_id IS NOT NULL").select("doc_id", "text_key", "component_id"), "text-groups")
+    copies = groups.where("doc_id != component_id").select("doc_id", "text_key").distinct()
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    first = docs.join(copies, (docs["doc_id"] == copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["text_key"]), "left_anti")
+    return (first.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+            .unionByName(first.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])))
