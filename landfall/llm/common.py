@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.session import scratch_path
@@ -83,6 +83,33 @@ def spanning_links(near: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.n
     return ids[moved], labels[moved]
 
 
+def group_roots(links: DataFrame) -> DataFrame:
+    """(id, root) of every node that ``links`` (src, dst) join with a smaller one; root is the group's smallest node.
+
+    First the links are thinned to one per node: a node keeps that to its smallest partner and
+    hands its other partners over to it. What is left are trees, in which each node then jumps
+    to its parent's parent until it holds the root.
+
+    A node must have few smaller partners of its own, as those of ``spanning_links`` do.
+    """
+    links = links.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where("src != dst")
+    while True:
+        links = staged(links.distinct(), "group-links")
+        if links.groupBy("src").count().where("count > 1").isEmpty():
+            break
+        kept = links.withColumn("least", F.min("dst").over(Window.partitionBy("src")))
+        links = kept.select(F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst")).alias("src"),
+                            F.col("least").alias("dst"))
+    roots = links.select(F.col("src").alias("id"), F.col("dst").alias("root"))
+    while True:
+        above = roots.select(F.col("id").alias("root"), F.col("root").alias("higher"))
+        jumped = staged(roots.select("id", "root").join(above, "root", "left").select(
+            "id", F.coalesce("higher", "root").alias("root"), F.col("higher").isNotNull().alias("moved")), "group-roots")
+        if jumped.where("moved").isEmpty():
+            return jumped.select("id", "root")
+        roots = jumped
+
+
 def pair_blocks(rows: DataFrame, key: str, item: str, block_rows: int) -> DataFrame:
     """Splits each group of ``key`` into blocks, so that every pair of its rows meets somewhere.
 

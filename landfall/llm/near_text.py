@@ -23,8 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.common import pair_blocks, spanning_links, staged, table
-from landfall.operators.components import connected_components
+from landfall.llm.common import group_roots, pair_blocks, spanning_links, staged, table
 
 SEED = 42
 # Generator polynomial x^11 + x^9 + x^7 + x^6 + x^5 + x + 1 of the binary Golay code.
@@ -187,9 +186,7 @@ def _grouped(docs: DataFrame, words: int) -> DataFrame:
     """``docs`` (doc_id, text and others) with fingerprint and component_id in place of the text."""
     prints = staged(fingerprints(docs, words), "fingerprints")
     distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
-    links = staged(near_links(distinct), "near-links")
-    ends = links.select(F.col("src").alias("id")).union(links.select("dst"))
-    roots = connected_components(ends, links).select(F.col("id").alias("fingerprint"), F.col("component").alias("root"))
+    roots = group_roots(near_links(distinct)).withColumnRenamed("id", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return prints.join(rooted.join(names, "root").select("fingerprint", "component_id"), "fingerprint")

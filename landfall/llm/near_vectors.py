@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.common import spanning_links, staged, table
-from landfall.operators.components import connected_components
+from landfall.llm.common import group_roots, spanning_links, staged, table
 
 
 # Vectors compared at once: those that live in a cell, against all that are in it.
@@ -136,13 +135,11 @@ def near_vector_groups(vectors: DataFrame, similarity: float = 0.95, cell_rows:
             .withColumn("cell", F.explode("cells")))
     found = staged(_meeting_places(held, OWN_ROWS, OTHER_ROWS).groupBy("cell", "own", "other").applyInArrow(
         lambda block: _block_links(block, similarity), "src long, dst long, links long"), "vector-links")
-    links = found.where("src != dst")
-    ends = links.select(F.col("src").alias("id")).union(links.select("dst"))
-    groups = connected_components(ends, links)
+    groups = group_roots(found.where("src != dst"))
     counts = found.where("links > 0").groupBy(F.col("src").alias("id")).agg(F.sum("links").alias("links"))
     result = (distinct.join(counts, "id", "left").join(groups, "id", "left")
               .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                      F.coalesce("component", "id").alias("component_id")))
+                      F.coalesce("root", "id").alias("component_id")))
     linked = rows.where(good).join(result, "embedding").select("vec_id", "n_links", "component_id")
     alone = rows.where(~F.coalesce(good, F.lit(False))).select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                      F.col("vec_id").cast("long").alias("component_id"))
