@@ -214,11 +214,19 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     Of repeated rows of that document one stays. Where different texts share a doc_id, each is
     judged by its own group. Rows without a doc_id stay.
     """
-    text_key = F.xxhash64("text")
-    groups = staged(_grouped(docs.select("doc_id", "text", text_key.alias("text_key")), words)
-                    .where("doc_id IS NOT NULL").select("doc_id", "text_key", "component_id"), "text-groups")
-    copies = groups.where("doc_id != component_id").select("doc_id", "text_key").distinct()
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    first = docs.join(copies, (docs["doc_id"] == copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["text_key"]), "left_anti")
-    return (first.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-            .unionByName(first.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])))
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    groups = staged(_grouped(keyed, words).where("doc_id IS NOT NULL").select("doc_id", "text_key", "component_id"),
+                    "text-groups")
+    first = groups.where("doc_id = component_id")
+    twice = first.groupBy("doc_id").count().where("count > 1")
+    repeated = staged(first.join(twice, "doc_id", "left_semi").select("doc_id", "text_key").distinct(), "repeated-documents")
+
+    def among(keys: DataFrame, how: str) -> DataFrame:
+        same = (docs["doc_id"] == keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["text_key"])
+        return docs.join(keys, same, how)
+
+    copies = groups.where("doc_id != component_id").select("doc_id", "text_key")
+    kept = among(copies.union(repeated), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(among(repeated, "left_semi").dropDuplicates(["doc_id"]))
