@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from landfall.plans.fact import FACT_COLUMNS, decode_arrivals
 from landfall.sources import sinks
-from landfall.streaming.landing import read_landing, run_available
+from landfall.streaming.landing import in_months_of, read_landing, run_available
 
 RECORD_KEY = ("Year", "Month", "immigration_id")
 PARTITIONS = ("Year", "Month", "batch_id")
@@ -35,15 +35,11 @@ def first_versions(rows: DataFrame) -> DataFrame:
 
 def deliver_batch(spark: SparkSession, raw: DataFrame, batch_id: int, output: str) -> None:
     """Writes the batch's records that no earlier batch delivered."""
-    candidates = first_versions(decode_arrivals(raw, "landing_file", "landed_at"))
+    rows = decode_arrivals(raw, "landing_file", "landed_at")
+    candidates = first_versions(rows)
     if sinks.table_exists(spark, output):
-        # The months one batch touches: bounded by the calendar.
-        months = candidates.select("Year", "Month").distinct()
-        delivered = spark.read.parquet(output).where(F.col("batch_id") < batch_id)
-        touched = (delivered["Year"].eqNullSafe(months["Year"])
-                   & delivered["Month"].eqNullSafe(months["Month"]))
-        earlier = (delivered.join(F.broadcast(months), touched, "left_semi")
-                   .select(*RECORD_KEY))
+        earlier = (spark.read.parquet(output).where(F.col("batch_id") < batch_id)
+                   .where(in_months_of(rows)).select(*RECORD_KEY))
         seen = [candidates[c].eqNullSafe(earlier[c]) for c in RECORD_KEY]
         candidates = candidates.join(earlier, seen[0] & seen[1] & seen[2], "left_anti")
     sinks.overwrite_partitions(candidates.withColumn("batch_id", F.lit(batch_id)), output,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +33,17 @@ def with_part(raw: DataFrame) -> DataFrame:
     return raw.withColumn("landing_part", F.col("_metadata.file_name"))
 
 
+def in_months_of(rows: DataFrame) -> Column:
+    """Condition on Year and Month that holds in the months of ``rows`` (NULL is a month too).
+
+    The months are literals, so a scan of a table partitioned by Year and Month
+    opens only theirs. Their number is bounded by the calendar.
+    """
+    month = F.concat(F.coalesce(F.col("Year").cast("string"), F.lit("")), F.lit("-"),
+                     F.coalesce(F.col("Month").cast("string"), F.lit("")))
+    return month.isin([r[0] for r in rows.select(month).distinct().collect()])
+
+
 def run_available(stream: DataFrame, checkpoint: str,
                   handler: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Processes every landing file present now through ``handler``, then stops."""

@@ -4,9 +4,11 @@ A record is (Year, Month, immigration_id); its current version is the one
 from the latest landed file (ties by the greater file name). A merge reads
 only the months a batch touches, picks the newest version per record with a
 grouped max (partial aggregation, no sort of whole months), stages the
-merged months in the shared folder and then replaces exactly those months in
-the table. Merging a file twice picks the same versions, so a replay leaves
-the table unchanged, and merging files one by one equals merging them at once.
+merged months beside the stream's checkpoint and then replaces exactly those
+months in the table. A merge cut off while it replaces them is finished from
+the staged months. Merging a file twice picks the same versions, so a replay
+leaves the table unchanged, and merging files one by one equals merging them
+at once.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from landfall.plans.fact import FACT_COLUMNS, decode_arrivals
 from landfall.sources import sinks
-from landfall.streaming.landing import read_landing, run_available
+from landfall.streaming.landing import in_months_of, read_landing, run_available
 
 RECORD_KEY = ("Year", "Month", "immigration_id")
 VERSION = ("landed_at", "landing_file")
@@ -35,30 +37,31 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 def merge_batch(spark: SparkSession, batch: DataFrame, table: str, staging: str) -> None:
     """Merges decoded rows (fact columns, landing_file, landed_at) into ``table``.
 
-    The merged months are staged in the shared folder first, because Spark
-    cannot replace partitions of a table while reading them. The first merge
-    writes the table directly.
+    The merged months are staged in ``staging`` first, because Spark cannot
+    replace partitions of a table while reading them. ``staging`` belongs to
+    this batch alone: once it is marked complete, a further call publishes
+    what it holds, as the table may have lost the months being replaced. The
+    first merge writes the table directly.
     """
+    merged, complete = f"{staging}/merged", f"{staging}/complete"
+    if sinks.table_exists(spark, complete):
+        sinks.overwrite_partitions(spark.read.parquet(merged), table, ["Year", "Month"])
+        return
     if not sinks.table_exists(spark, table):
         sinks.overwrite_partitions(latest_versions(batch.select(*STORED)), table, ["Year", "Month"])
         return
-    # The months one landing file touches: bounded by the calendar.
-    months = batch.select("Year", "Month").distinct()
-    stored = spark.read.parquet(table)
-    touched = (stored["Year"].eqNullSafe(months["Year"])
-               & stored["Month"].eqNullSafe(months["Month"]))
-    current = stored.join(F.broadcast(months), touched, "left_semi").select(*STORED)
-    merged = latest_versions(batch.select(*STORED).unionByName(current))
-    sinks.overwrite(merged, staging)
-    sinks.overwrite_partitions(spark.read.parquet(staging), table, ["Year", "Month"])
+    current = spark.read.parquet(table).where(in_months_of(batch)).select(*STORED)
+    sinks.overwrite(latest_versions(batch.select(*STORED).unionByName(current)), merged)
+    sinks.overwrite(spark.range(0, 1, 1, 1), complete)
+    sinks.overwrite_partitions(spark.read.parquet(merged), table, ["Year", "Month"])
 
 
-def run_upsert_stream(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,
-                      staging_root: str) -> None:
+def run_upsert_stream(spark: SparkSession, landing_dir: str, table: str,
+                      checkpoint: str) -> None:
     """Merges every landing file not merged yet, one file per batch, then stops."""
     def handler(batch: DataFrame, batch_id: int) -> None:
         rows = decode_arrivals(batch, "landing_file", "landed_at")
-        merge_batch(spark, rows, table, f"{staging_root}/batch_{batch_id}")
+        merge_batch(spark, rows, table, f"{checkpoint}/merges/batch_{batch_id}")
     run_available(read_landing(spark, landing_dir, 1), checkpoint, handler)
 
 

@@ -5,12 +5,15 @@ restarts from the same checkpoint and replays a batch by hand.
 """
 
 import datetime as dt
+import shutil
 from collections import Counter
 
+import pytest
+
 from tests.oracle import bag
 from landfall.plans.fact import decode_arrivals
 from landfall.streaming import dedup, incremental, port_day_counts, upsert
-from landfall.streaming.landing import read_landing, with_part
+from landfall.streaming.landing import in_months_of, read_landing, with_part
 from tests.landing import local, record, write_landing_file
 
 D = dt.date
@@ -82,7 +85,7 @@ def test_upsert_keeps_latest_version_and_replay_is_harmless(spark, workdir):
     write_landing_file(spark, landing, "f1", f1, 1)
     write_landing_file(spark, landing, "f2", f2, 2)
     table = f"{out}/table"
-    upsert.run_upsert_stream(spark, landing, table, ck, f"{out}/staging")
+    upsert.run_upsert_stream(spark, landing, table, ck)
     first = bag(upsert.current_fact(spark, table))
     assert {(r[0], r[11]) for r in first.elements()} == \
         {(7, D(2016, 2, 1)), (8, None), (9, None)}
@@ -96,6 +99,41 @@ def test_upsert_keeps_latest_version_and_replay_is_harmless(spark, workdir):
     assert bag(at_once) == first
 
 
+def test_merge_cut_off_while_publishing_is_finished(spark, workdir, monkeypatch):
+    landing, table, _ = _dirs(workdir)
+    for i, month in enumerate((1, 2)):
+        write_landing_file(spark, landing, f"f{i}", [
+            record(i, 1, "AAA", D(2016, 1, 5), landing_file=f"f{i}"),
+            record(9, 2, "BBB", D(2016, 2, 5), landing_file=f"f{i}")], i)
+    first, second = [decode_arrivals(spark.read.parquet(f"{landing}/f{i}.parquet"), "landing_file", "landed_at")
+                     for i in (0, 1)]
+    upsert.merge_batch(spark, first, table, f"{workdir}/merge-0")
+
+    def lose_a_month(df, path, cols):
+        """Leaves the table as a stop between removing a month and writing it anew does."""
+        shutil.rmtree(f"{local(path)}/Year=2016/Month=1")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert.sinks, "overwrite_partitions", lose_a_month)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert.merge_batch(spark, second, table, f"{workdir}/merge-1")
+    upsert.merge_batch(spark, second, table, f"{workdir}/merge-1")
+    assert sorted(r.immigration_id for r in upsert.current_fact(spark, table).collect()) == [0, 1, 9]
+
+
+def test_only_the_months_of_a_batch_are_read(spark, workdir):
+    months = spark.createDataFrame([(2016, 1, 1), (2016, 2, 2), (None, 2, 3), (2015, 1, 4)], "Year int, Month int, id int")
+    months.write.partitionBy("Year", "Month").parquet(f"{workdir}/months")
+    read = spark.read.parquet(f"{workdir}/months").where(in_months_of(months.where("id IN (2, 3)")))
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    scan = next(line for line in read._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in line)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "2016-2" in scan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert sorted(r.id for r in read.collect()) == [2, 3]
+    assert read.where(in_months_of(months.limit(0))).count() == 0
+
+
 def test_incremental_load_replay_and_restart(spark, workdir):
     landing, out, ck = _dirs(workdir)
     write_landing_file(spark, landing, "f1", [
