@@ -207,11 +207,15 @@ def arrival_by_id(spark: SparkSession, root: str, record_id: int | None = None)
     """Every fact row of one record id, repeats and restatements included.
 
     Without an id, the smallest id of a restated record is looked up (a
-    one-row join, so nothing is collected).
+    one-row join, so nothing is collected). With one, the scan skips row
+    groups by the raw number, which is less than 1 away from the id it
+    truncates to.
     """
-    fact = arrivals_fact(spark, root)
     if record_id is not None:
-        return fact.where(F.col("immigration_id") == F.lit(record_id))
+        near = (F.col("cicid") > float(record_id - 1)) & (F.col("cicid") < float(record_id + 1))
+        return (decode_arrivals(tables.arrivals(spark, root).where(near))
+                .where(F.col("immigration_id") == record_id))
+    fact = arrivals_fact(spark, root)
     wanted = restated_record_ids(fact).agg(F.min("immigration_id").alias("immigration_id"))
     return fact.join(F.broadcast(wanted), "immigration_id").select(*FACT_COLUMNS)
 

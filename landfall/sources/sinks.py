@@ -54,12 +54,19 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds data; a write without rows may leave a folder that has none."""
+def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """Column names of the table in ``path``; None where it holds no data.
+
+    A write without rows may leave a folder that has none.
+    """
     try:
-        spark.read.parquet(path)
+        return spark.read.parquet(path).columns
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
+            return None
         raise
-    return True
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds data."""
+    return stored_columns(spark, path) is not None

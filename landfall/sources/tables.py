@@ -1,7 +1,7 @@
 """Declared schemas of the seven raw inputs and a reader for each.
 
-Inputs are never inferred: every reader applies the declared schema, so a
-changed upstream file fails loudly instead of silently retyping a column.
+Every reader applies the declared types, and refuses an input that lacks a
+declared column: Spark would otherwise fill a renamed column with NULLs.
 Numeric arrival fields are doubles, as the source format stores them.
 """
 
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from landfall.sources import sinks
+
 S = T.StringType()
 D = T.DoubleType()
 I = T.IntegerType()
@@ -78,8 +80,18 @@ def input_path(root: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads one raw input from ``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(root, name))
+    """Reads one raw input from ``<root>/<name>.parquet`` with its declared schema.
+
+    Raises ValueError when the input lacks a declared column. Further columns
+    are left out.
+    """
+    path, schema = input_path(root, name), INPUT_SCHEMAS[name]
+    present = sinks.stored_columns(spark, path)
+    if present is not None:
+        lower = {c.lower() for c in present}
+        if missing := [c for c in schema.fieldNames() if c.lower() not in lower]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def arrivals(spark: SparkSession, root: str) -> DataFrame:

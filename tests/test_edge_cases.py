@@ -1,16 +1,18 @@
-"""Edge cases of the time dimension and the city correlation, on rows built here.
+"""Edge cases of reading, the time dimension and the city correlation, on rows built here.
 
 Cities, codes and records are made up for the tests.
 """
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-
+from landfall.plans import quality
 from landfall.plans.dimensions import demographics_dimension
 from landfall.plans.fact import decode_arrivals, time_dimension
 from landfall.plans.places import city_arrivals, correlate_foreign_born
+from landfall.sources import tables
 from tests.landing import record
 
 D = dt.date
@@ -97,3 +99,16 @@ def test_time_coverage_counts_missing_and_unused_dates(spark):
     got = {r.check: r.violations for r in time_coverage(fact, calendar.unionByName(extra)).collect()}
     # 2016-04-03 is used by two arrivals and one departure but missing; 2016-01-01 is unused.
     assert got == {"arrival_date_missing": 2, "departure_date_missing": 1, "time_date_unused": 1}
+
+
+def test_renamed_input_column_is_refused(spark, workdir):
+    rows = spark.createDataFrame([record(1, 1, "AAA", dt.date(2016, 1, 5))], tables.ARRIVALS)
+    rows.withColumnRenamed("arrdate", "arrival").write.parquet(f"{workdir}/renamed/arrivals.parquet")
+    with pytest.raises(ValueError, match="arrdate"):
+        tables.arrivals(spark, f"{workdir}/renamed")
+
+
+def test_id_lookup_finds_the_truncated_number(spark, workdir):
+    rows = [record(n, 1, "AAA", dt.date(2016, 1, 5)) for n in (-0.5, 0.0, 0.9, 1.0, 1.5, 2.0, -1.0, float("nan"))]
+    spark.createDataFrame(rows, tables.ARRIVALS).write.parquet(f"{workdir}/ids/arrivals.parquet")
+    assert [quality.arrival_by_id(spark, f"{workdir}/ids", n).count() for n in (-1, 0, 1, 2, 3)] == [1, 3, 2, 1, 0]

@@ -47,3 +47,8 @@ def test_rank_filter_is_a_group_limit(spark, sf0001):
 def test_partial_aggregation_before_shuffle(spark, sf0001):
     text = plan(reports.daily_port_arrivals(spark, sf0001))
     assert "partial_count" in text
+
+
+def test_id_lookup_reaches_the_scan(spark, sf0001):
+    pushed = plan(quality.arrival_by_id(spark, sf0001, 17)).split("PushedFilters: [")[1]
+    assert "cicid,16.0" in pushed
