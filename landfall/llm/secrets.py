@@ -2,9 +2,9 @@
 
 Spans of three fixed kinds (assignments, access keys, long hex strings) are always reported.
 Any further run of credential characters is a candidate: its hash is counted over the whole
-corpus by distinct repositories and distinct owners. A value that many hold is a copied
-example; one that a single owner holds in few repositories, and that looks random, is
-reported as a span of kind ``owned``.
+corpus by distinct repositories and distinct owners. A value that several owners hold is a
+copied example; one that a single owner holds, in however many repositories, and that looks
+random, is reported as a span of kind ``owned``.
 
 Only DataFrame expressions run here. Positions come from splitting a text at a pattern's
 matches and adding up the lengths of the pieces, so each row is handled on its own.
@@ -90,12 +90,12 @@ def ownership(candidates: DataFrame) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source",
-                 max_owners: int = 1, max_repositories: int = 3) -> DataFrame:
+                 max_owners: int = 1) -> DataFrame:
     """``docs`` with column ``secret_spans``: array<struct<start, kind, end, value>>, kind by its place in KINDS.
 
-    A candidate outside the fixed kinds is kept when at most ``max_owners`` owners and
-    ``max_repositories`` repositories hold its value. Only rows with a candidate are staged
-    and joined; all others are settled where they are read.
+    A candidate outside the fixed kinds is kept when at most ``max_owners`` owners hold its
+    value; an owner may repeat it in any number of repositories. Only rows with a candidate are
+    staged and joined; all others are settled where they are read.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     plain = docs.where(~body.rlike(CANDIDATE)).withColumn("secret_spans", base_spans(body))
@@ -106,8 +106,7 @@ def find_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id"
         "secret_row", F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository"),
         F.explode(candidate_spans(F.col(text), F.col("secret_spans"))).alias("span")
     ).withColumn("value_hash", F.sha2("span.value", 256))
-    live = (ownership(candidates).where((F.col("owners") <= max_owners)
-                                        & (F.col("repositories") <= max_repositories)).select("value_hash"))
+    live = ownership(candidates).where(F.col("owners") <= max_owners).select("value_hash")
     added = (candidates.join(live, "value_hash").groupBy("secret_row")
              .agg(_labelled(F.collect_list("span"), "owned").alias("secret_added")))
     resolved = (holding.join(added, "secret_row", "left")
