@@ -1,10 +1,11 @@
 """Secrets in text, told apart from published examples by who else holds the same value.
 
 Spans of three fixed kinds (assignments, access keys, long hex strings) are always reported.
-Any further run of credential characters is a candidate: its hash is counted over the whole
-corpus by distinct repositories and distinct owners. A value that several owners hold is a
-copied example; one that a single owner holds, in however many repositories, and that looks
-random, is reported as a span of kind ``owned``.
+Any further run of credential characters is a candidate. The hash of every value, whatever its
+kind, is counted over the whole corpus by distinct repositories and distinct owners. A value
+that several owners hold is a copied example; one that a single owner holds, in however many
+repositories, is owned. Each span carries its counts; candidates are reported, as spans of kind
+``owned``, only when they look random and their value is owned.
 
 Only DataFrame expressions run here. Positions come from splitting a text at a pattern's
 matches and adding up the lengths of the pieces, so each row is handled on its own.
@@ -14,6 +15,8 @@ unnamed repository or owner. Repeated rows each keep their own spans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ HEX = r"[0-9a-f]{24,}"
 # A run of credential characters that holds a digit; looked at from its first character only.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "owned")
+SPANS = "array<struct<start:int,kind:int,end:int,value:string,owners:bigint,repositories:bigint>>"
 
 # Prefix sums are built in blocks of this many pieces, which keeps a text with very many
 # matches near linear.
@@ -71,19 +75,24 @@ def _looks_random(value: Column) -> Column:
             & (F.size(F.array_distinct(F.split(value, ""))) >= 10))
 
 
+def _credential(span: Column) -> Column:
+    """The value that a span holds: what is assigned, or else the whole span."""
+    return F.when(span["kind"] == KINDS.index("assign"), F.regexp_extract(span["value"], ASSIGN, 2)).otherwise(span["value"])
+
+
 def candidate_spans(text: Column, base: Column) -> Column:
     """Random-looking runs of credential characters that no span of ``base`` touches."""
     return F.filter(matches(text, CANDIDATE), lambda m: _looks_random(m["value"]) & ~F.exists(
         base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
 
 
-def ownership(candidates: DataFrame) -> DataFrame:
+def ownership(values: DataFrame) -> DataFrame:
     """Distinct ``repositories`` and ``owners`` per ``value_hash``.
 
     Each step groups by more than the hash first, so a value that a third of all rows hold is
     reduced before its rows meet.
     """
-    held = candidates.groupBy("value_hash", "owner", "repository").agg(F.lit(1).alias("held"))
+    held = values.groupBy("value_hash", "owner", "repository").agg(F.lit(1).alias("held"))
     owned = held.groupBy("value_hash", "owner").agg(F.sum("held").alias("repositories"))
     return owned.groupBy("value_hash").agg(F.sum("repositories").alias("repositories"),
                                            F.count(F.lit(1)).alias("owners"))
@@ -91,28 +100,29 @@ def ownership(candidates: DataFrame) -> DataFrame:
 
 def find_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source",
                  max_owners: int = 1) -> DataFrame:
-    """``docs`` with column ``secret_spans``: array<struct<start, kind, end, value>>, kind by its place in KINDS.
+    """``docs`` with column ``secret_spans``: array<struct<start, kind, end, value, owners, repositories>>.
 
-    A candidate outside the fixed kinds is kept when at most ``max_owners`` owners hold its
-    value; an owner may repeat it in any number of repositories. Only rows with a candidate are
-    staged and joined; all others are settled where they are read.
+    ``kind`` is a place in KINDS; ``owners`` and ``repositories`` count who holds the value
+    anywhere in ``docs``. A candidate outside the fixed kinds is kept when at most ``max_owners``
+    owners hold its value; an owner may repeat it in any number of repositories. Only rows that
+    match a pattern are staged and joined; all others are settled where they are read.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    plain = docs.where(~body.rlike(CANDIDATE)).withColumn("secret_spans", base_spans(body))
-    holding = (docs.where(body.rlike(CANDIDATE)).withColumn("secret_spans", base_spans(body))
-               .withColumn("secret_row", F.monotonically_increasing_id()))
-    holding = staged(holding, "secret-candidates")
-    candidates = holding.select(
+    matching = body.rlike(CANDIDATE) | body.rlike(HEX) | body.rlike(ACCESS) | body.rlike(ASSIGN)
+    plain = docs.where(~matching).withColumn("secret_spans", F.array().cast(SPANS))
+    holding = staged(docs.where(matching).withColumn("secret_base", base_spans(body))
+                     .withColumn("secret_row", F.monotonically_increasing_id()), "secret-candidates")
+    found = F.concat("secret_base", _labelled(candidate_spans(F.col(text), F.col("secret_base")), "owned"))
+    values = holding.select(
         "secret_row", F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository"),
-        F.explode(candidate_spans(F.col(text), F.col("secret_spans"))).alias("span")
-    ).withColumn("value_hash", F.sha2("span.value", 256))
-    live = ownership(candidates).where(F.col("owners") <= max_owners).select("value_hash")
-    added = (candidates.join(live, "value_hash").groupBy("secret_row")
-             .agg(_labelled(F.collect_list("span"), "owned").alias("secret_added")))
-    resolved = (holding.join(added, "secret_row", "left")
-                .withColumn("secret_spans", F.array_sort(F.when(F.col("secret_added").isNull(), F.col("secret_spans"))
-                                                         .otherwise(F.concat("secret_spans", "secret_added")))))
-    return plain.unionByName(resolved.drop("secret_row", "secret_added"))
+        F.explode(found).alias("span")).withColumn("value_hash", F.sha2(_credential(F.col("span")), 256))
+    judged = (values.drop("owner", "repository").join(ownership(values), "value_hash")
+              .where((F.col("span.kind") != KINDS.index("owned")) | (F.col("owners") <= max_owners))
+              .groupBy("secret_row").agg(F.array_sort(F.collect_list(F.struct(
+                  "span.start", "span.kind", "span.end", "span.value", "owners", "repositories"))).alias("secret_spans")))
+    resolved = (holding.drop("secret_base").join(judged, "secret_row", "left")
+                .withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(SPANS))))
+    return plain.unionByName(resolved.drop("secret_row"))
 
 
 def _written(spans: Column) -> Column:
@@ -123,17 +133,28 @@ def _written(spans: Column) -> Column:
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
-    """Per document: spans of each fixed kind, a digest of them, and all spans as text."""
+    """Per document: spans of each fixed kind, a digest of them, all spans as text, and who holds their values.
+
+    ``holders`` has ``owned`` or ``copied``, the owners and the repositories of each span's value,
+    in the order of ``spans``; ``n_owned`` and ``n_copied`` count the spans of either sort.
+    """
     found = find_secrets(docs.select("doc_id", "text", "source"))
     spans = F.col("secret_spans")
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    def count(name: str, test: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter(spans, test)).cast("long").alias(f"n_{name}")
+
+    def of_kind(kind: str) -> Column:
+        return count(kind, lambda s: s["kind"] == KINDS.index(kind))
 
     base = F.filter(spans, lambda s: s["kind"] != KINDS.index("owned"))
-    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+    holders = F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.when(s["owners"] <= 1, "owned").otherwise("copied"), s["owners"].cast("string"),
+        s["repositories"].cast("string"))), ",")
+    return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
                         F.sha2(_written(base).cast("binary"), 256).alias("base_sha256"),
-                        _written(spans).alias("spans"), count("owned"))
+                        _written(spans).alias("spans"), count("owned", lambda s: s["owners"] <= 1),
+                        count("copied", lambda s: s["owners"] > 1), holders.alias("holders"))
 
 
 def documents_secrets(spark: SparkSession, root: str) -> DataFrame:
