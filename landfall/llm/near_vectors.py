@@ -3,7 +3,8 @@
 Centers are fitted on a bounded sample; every vector is then compared. A vector lives in the
 cell of its nearest center and also visits each cell whose border is within half the largest
 distance that linked vectors can have. Of two linked vectors on both sides of a border, one
-is always that close to it, so no link is lost to the cells.
+is always that close to it, so no link is lost to the cells. Vectors of each length have
+cells of their own.
 
 Exact copies are compared as one vector. Large cells are split into blocks, and a block
 reports counts per vector and links that keep its groups together, not all its pairs.
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,10 +101,10 @@ def near_vector_groups(vectors: DataFrame, similarity: float = 0.95, cell_rows:
                        max_cells: int = 4096, sample_rows: int = 20000) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of ``vectors`` (vec_id, embedding).
 
-    Rows are linked when their cosine is at least ``similarity``. Centers come from at most
-    ``sample_rows`` vectors, one for about ``cell_rows`` rows. Null, zero and non-finite
-    vectors, vectors of another length than most, and rows without a vec_id link with nothing.
-    Rows with equal vectors are linked, repeated ids included.
+    Rows are linked when their vectors have equal length and a cosine of at least ``similarity``.
+    Centers come from at most ``sample_rows`` vectors, one for about ``cell_rows`` rows of a
+    length. Null, zero and non-finite vectors and rows without a vec_id link with nothing. Rows
+    with equal vectors are linked, repeated ids included.
     """
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
@@ -111,27 +113,32 @@ def near_vector_groups(vectors: DataFrame, similarity: float = 0.95, cell_rows:
             & F.exists("embedding", lambda x: x != 0))
     distinct = staged(rows.where(good).groupBy("embedding").agg(
         F.min("vec_id").cast("long").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    sizes = distinct.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
-    size, count = sizes[0] if sizes else (1, 0)
-    usable = distinct.where(F.size("embedding") == size)
-    share = min(1.0, sample_rows / max(count, 1))
-    sample = (usable.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-              .select("embedding").limit(sample_rows).toArrow()["embedding"])
-    cells = int(np.clip(count // cell_rows, 1, max_cells))
-    centers = spherical_kmeans(_unit(np.stack(sample.to_numpy())), cells) if len(sample) else np.ones((1, 1))
+    # Lengths with fewer rows than two cells hold are one cell each and need no centers.
+    size = F.size("embedding")
+    counts = dict(distinct.groupBy(size).count().where(F.col("count") >= 2 * cell_rows).collect())
+    total = max(sum(counts.values()), 1)
+    sample = (distinct.where(size.isin(list(counts)))
+              .where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(min(1.0, sample_rows / total) * (1 << 20)) + 1)
+              .select("embedding").limit(sample_rows).toArrow()["embedding"].to_numpy())
+    lengths = np.array([len(v) for v in sample], np.int64)
+    centers = {n: spherical_kmeans(_unit(np.stack(sample[lengths == n])),
+                                   int(np.clip(counts[n] // cell_rows, 1, max(max_cells * counts[n] // total, 1))))
+               for n in np.unique(lengths).tolist()}
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            unit = _unit(np.stack(batch["embedding"].to_numpy(zero_copy_only=False)))
-            home, held = cells_of(unit, centers, similarity)
-            yield pa.record_batch([
-                batch["id"], batch["copies"], pa.array(list(unit), pa.list_(pa.float64())), pa.array(home),
-                pa.array([np.flatnonzero(h) for h in held], pa.list_(pa.int64()))],
-                names=["id", "copies", "unit", "home", "cells"])
-
-    held = (usable.mapInArrow(assign, "id long, copies long, unit array<double>, home long, cells array<long>")
+            lengths = pc.list_value_length(batch["embedding"]).to_numpy(zero_copy_only=False)
+            for n in np.unique(lengths).tolist():
+                part = batch.take(pa.array(np.flatnonzero(lengths == n)))
+                unit = _unit(np.stack(part["embedding"].to_numpy(zero_copy_only=False)))
+                home, held = cells_of(unit, centers.get(n, np.full((1, n), n ** -0.5)), similarity)
+                first = n * max_cells
+                yield pa.record_batch([
+                    part["id"], part["copies"], pa.array(list(unit), pa.list_(pa.float64())), pa.array(first + home),
+                    pa.array([first + np.flatnonzero(h) for h in held], pa.list_(pa.int64()))],
+                    names=["id", "copies", "unit", "home", "cells"])
+
+    held = (distinct.mapInArrow(assign, "id long, copies long, unit array<double>, home long, cells array<long>")
             .withColumn("cell", F.explode("cells")))
     found = staged(_meeting_places(held, OWN_ROWS, OTHER_ROWS).groupBy("cell", "own", "other").applyInArrow(
         lambda block: _block_links(block, similarity), "src long, dst long, links long"), "vector-links")

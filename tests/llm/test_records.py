@@ -23,6 +23,20 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(1000, 1005))
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(6)
+    vectors = [c + rng.normal(size=len(c)) * 0.01 for n, pairs in ((16, 60), (8, 30), (3, 1))
+               for c in rng.normal(size=(pairs, n)) for _ in range(2)]
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    got = near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), cell_rows=20)
+    got = {r.vec_id: r for r in got.collect()}
+    unit = [np.array(v) / np.linalg.norm(v) for v in vectors]
+    near = [(i, j) for i, a in enumerate(unit) for j, b in enumerate(unit) if i != j and len(a) == len(b) and a @ b >= 0.95]
+    wanted = groups(range(len(rows)), near)
+    assert {i: (got[i].n_links, got[i].component_id) for i in got} == {
+        i: (sum(a == i for a, _ in near), root) for i, root in wanted.items()}
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_vectors.near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
