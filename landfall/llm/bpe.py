@@ -1,15 +1,12 @@
-"""Byte-level BPE through a deterministic automaton over tokens.
-
-The automaton accepts exactly the token sequences that BPE merging can give. It starts with
-one state per byte and free choice of the next byte. Each merge (left, right) then adds one
-gadget: the arc ``right`` is cut after ``left``, and a new token for both takes the place of
-``left`` on the way in and of ``right`` on the way out. A state is therefore the last token;
-what may follow it is what may follow its right part, less the arcs cut since.
-
-A word's tokens are found by table-driven steps over its bytes: after each byte, the last
-token is the one that both ends there and has an open arc from the state where it starts.
-Decoding emits the bytes on the arcs. Words and texts repeat, so each task keeps the words it
-has encoded.
+"""Byte-level BPE that finds a word's tokens from left to right, without replaying the merges.
+
+A sequence of tokens is one that merging can give exactly when each token may follow the one
+before it. Whether it may is found by tracing how both were merged: no merge may have joined
+the end of the one with the start of the other while both were there. Answers are kept, so
+that each pair of tokens is traced once.
+
+After each byte of a word, the last token is the longest that ends there and may follow the
+last token where it starts. Words and texts repeat, so each task keeps the words it has encoded.
 """
 
 from __future__ import annotations
