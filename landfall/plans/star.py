@@ -1,7 +1,7 @@
 """The whole star schema, built from the seven raw inputs under one output root.
 
-Ports load first because three dimensions join to them. Every input is read
-with its declared schema and its rows are counted while the tables are
+Ports load first because three dimensions join to them. Every input, a Parquet table or a
+delimited text file, is read with its declared schema and its rows are counted while the tables are
 written (an observed metric, not an extra pass). Reruns are idempotent: the
 fact replaces the months present in the input, the time table gains only
 dates it lacks, and every other table is replaced whole.
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from landfall.plans import dimensions, fact as fact_plan
 from landfall.plans.storage import store_fact
-from landfall.sources import sinks, tables
+from landfall.session import scratch_path
+from landfall.sources import csv, sinks, tables
 
 STAR_TABLES = ("immigrations_table", "time_table", "ports_table", "Country_table",
                "Demographics_table", "airports_table", "city_temperatures")
@@ -52,54 +53,44 @@ def run_concurrently(tasks: list[Callable[[], None]]) -> None:
             done.result()
 
 
-def build_star(spark: SparkSession, root: str, output: str) -> dict[str, int]:
-    """Builds all seven tables under ``output``; returns rows read per input.
+def star_tables(inputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The seven tables over the raw ``inputs``, by table name; writes nothing."""
+    ports = inputs["port_codes"]
+    return {
+        "immigrations_table": fact_plan.decode_arrivals(inputs["arrivals"]),
+        "time_table": fact_plan.time_dimension(inputs["arrivals"]),
+        "ports_table": dimensions.port_dimension(ports),
+        "Country_table": dimensions.country_dimension(inputs["country_codes"], inputs["country_temperatures"]),
+        "Demographics_table": dimensions.demographics_dimension(ports, inputs["city_demographics"]),
+        "airports_table": dimensions.airport_dimension(ports, inputs["airport_codes"]),
+        "city_temperatures": dimensions.city_temperature_dimension(ports, inputs["city_temperatures"]),
+    }
 
-    The port list is read and published first; the other tables depend only
+
+def write_star(spark: SparkSession, inputs: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    """Writes all seven tables under ``output`` and reads them back.
+
+    The port list is published first; the other tables depend only
     on it and on their own inputs, so they are built as concurrent jobs.
     """
     out = output.rstrip("/")
-    ports, ports_obs = counted(spark, root, "port_codes")
-    sinks.overwrite(dimensions.port_dimension(ports), f"{out}/ports_table")
+    sinks.overwrite(dimensions.port_dimension(inputs["port_codes"]), f"{out}/ports_table")
     ports = sinks.read_table(spark, f"{out}/ports_table", tables.PORT_CODES_AS_DIMENSION)
-    ports = ports.select(F.col("Port_Code").alias("Code"), F.col("Port_City").alias("City"),
-                         F.col("State_Code").alias("State"))
-    observed = {"port_codes": ports_obs}
-
-    codes, observed["country_codes"] = counted(spark, root, "country_codes")
-    ctemps, observed["country_temperatures"] = counted(spark, root, "country_temperatures")
-    demo, observed["city_demographics"] = counted(spark, root, "city_demographics")
-    airports, observed["airport_codes"] = counted(spark, root, "airport_codes")
-    raw, observed["arrivals"] = counted(spark, root, "arrivals")
-    city, observed["city_temperatures"] = counted(spark, root, "city_temperatures")
+    built = star_tables(inputs | {"port_codes": ports.toDF(*tables.PORT_CODES.fieldNames())})
 
     def fact_and_time() -> None:
-        store_fact(fact_plan.decode_arrivals(raw), f"{out}/immigrations_table")
-        extend_time_table(spark, fact_plan.time_dimension(tables.arrivals(spark, root)),
-                          f"{out}/time_table")
+        store_fact(built["immigrations_table"], f"{out}/immigrations_table")
+        extend_time_table(spark, built["time_table"], f"{out}/time_table")
+
+    def replace(name: str) -> Callable[[], None]:
+        return lambda: sinks.overwrite(built[name], f"{out}/{name}")
 
     run_concurrently([
         fact_and_time,
-        lambda: sinks.overwrite(dimensions.country_dimension(codes, ctemps), f"{out}/Country_table"),
-        lambda: sinks.overwrite(dimensions.demographics_dimension(ports, demo),
-                                f"{out}/Demographics_table"),
-        lambda: sinks.overwrite_partitioned(dimensions.airport_dimension(ports, airports),
-                                            f"{out}/airports_table", ["State_Code"]),
-        lambda: sinks.overwrite(dimensions.city_temperature_dimension(ports, city),
-                                f"{out}/city_temperatures"),
+        lambda: sinks.overwrite_partitioned(built["airports_table"], f"{out}/airports_table", ["State_Code"]),
+        *map(replace, ("Country_table", "Demographics_table", "city_temperatures")),
     ])
-    return {name: int(obs.get["rows"]) for name, obs in observed.items()}
-
-
-def star_row_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Rows held by each star table under ``output``."""
-    frames = [spark.read.parquet(f"{output.rstrip('/')}/{t}").agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(t).alias("table_name"), "rows") for t in STAR_TABLES]
-    return reduce(DataFrame.unionByName, frames)
-
-
-def input_counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
-    return spark.createDataFrame(sorted(counts.items()), "source string, rows bigint")
+    return {name: sinks.read_table(spark, f"{out}/{name}", built[name].schema) for name in STAR_TABLES}
 
 
 def build_star_schema(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -108,11 +99,48 @@ def build_star_schema(spark: SparkSession, root: str, output: str | None = None)
     The input row counts observed during the build are stored beside the
     tables, under ``_audit/input_rows``.
     """
-    from landfall.session import scratch_path
     out = output or scratch_path(spark, "star")
-    counts = build_star(spark, root, out)
-    sinks.overwrite(input_counts_frame(spark, counts), f"{out}/_audit/input_rows")
-    return star_row_counts(spark, out)
+    inputs, observed = {}, {}
+    for name in tables.INPUT_NAMES:
+        inputs[name], observed[name] = counted(spark, root, name)
+    # The dates are a second pass over the arrivals, which must not be counted again.
+    star = write_star(spark, inputs, out)
+    counts = [(name, int(seen.get["rows"])) for name, seen in sorted(observed.items())]
+    sinks.overwrite(spark.createDataFrame(counts, "source string, rows bigint"), f"{out}/_audit/input_rows")
+    return reduce(DataFrame.unionByName, [
+        table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name, table in star.items()])
+
+
+def missing_values(named: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, rows, missing): per column of each table, its rows and those where it is NULL."""
+    def of(name: str, table: DataFrame) -> DataFrame:
+        counts = table.agg(F.count(F.lit(1)).alias("rows"),
+                           F.array(*[F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("missing"))
+                                     for c in table.columns]).alias("columns"))
+        return counts.select(F.lit(name).alias("table_name"), "rows", F.inline("columns")).select(
+            "table_name", "column_name", "rows", "missing")
+    return reduce(DataFrame.unionByName, [of(*item) for item in named.items()])
+
+
+def build_star_from_csv(spark: SparkSession, arrivals: DataFrame, files: dict[str, str], output: str,
+                        separators: dict[str, str]) -> DataFrame:
+    """Builds the star schema from ``arrivals`` and a delimited text file for each other input.
+
+    ``files`` maps an input's name to its location, ``separators`` to its separator. Returns the
+    missing values of every column written. What each file held is stored under
+    ``_audit/input_columns``: its rows, and per column the values that can't be read as the declared type,
+    which load as NULL.
+    """
+    inputs, observed = {"arrivals": arrivals}, {}
+    for name, path in files.items():
+        inputs[name], observed[name] = csv.read_text_table(spark, path, name, separators[name])
+    star = write_star(spark, inputs, output)
+    report = [(name, column, seen.get["rows"], seen.get[column]) for name, seen in observed.items()
+              for column in tables.INPUT_SCHEMAS[name].fieldNames()]
+    sinks.overwrite(spark.createDataFrame(report, "source string, column_name string, rows bigint, unreadable bigint"),
+                    f"{output.rstrip('/')}/_audit/input_columns")
+    return missing_values(star)
 
 
 BUILD_STAR_SCHEMA_SQL = f"""

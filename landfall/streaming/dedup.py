@@ -1,56 +1,41 @@
 """Deliver each arrival record once, in the version of the earliest landing file.
 
-A record is (Year, Month, immigration_id). Each micro-batch first picks, per
-record, the version of its earliest file in landing order (landed_at, then
-name) with a grouped minimum, which aggregates map-side, so a record with
-very many copies never sends them all to one task. It then drops records
-that earlier batches delivered, reading only the delivered months the batch
-touches, and writes the rest under (Year, Month, batch_id). A replayed batch
-compares only against earlier batches and overwrites its own partitions, so
-a restart neither loses nor repeats a record, and a batch may hold any
-number of landing files.
+A record is (Year, Month, immigration_id). The delivered table keeps when each version landed,
+so a file that arrives after later ones still puts its earlier versions in their place. Only the
+months that a batch touches are read and replaced; a replayed file changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from landfall.operators.versions import first_version
 from landfall.plans.fact import FACT_COLUMNS, decode_arrivals
-from landfall.sources import sinks
-from landfall.streaming.landing import in_months_of, read_landing, run_available
+from landfall.plans.records import LANDING_ORDER, RECORD_KEY
+from landfall.streaming.landing import in_months_of, read_landing, run_available, update_months
 
-RECORD_KEY = ("Year", "Month", "immigration_id")
-PARTITIONS = ("Year", "Month", "batch_id")
+STORED = (*FACT_COLUMNS, "landing_file", "landed_at")
 
 
 def first_versions(rows: DataFrame) -> DataFrame:
     """One row per record: the version from the earliest (landed_at, landing_file)."""
-    payload = [c for c in (*FACT_COLUMNS, "landing_file") if c not in RECORD_KEY]
-    first = F.min_by(F.struct(*payload), F.struct("landed_at", "landing_file"))
-    return (rows.groupBy(*RECORD_KEY).agg(first.alias("v"))
-            .select(*RECORD_KEY, *[F.col(f"v.{c}").alias(c) for c in payload])
-            .select(*FACT_COLUMNS, "landing_file"))
+    return first_version(rows.select(*STORED), RECORD_KEY, LANDING_ORDER)
 
 
-def deliver_batch(spark: SparkSession, raw: DataFrame, batch_id: int, output: str) -> None:
-    """Writes the batch's records that no earlier batch delivered."""
+def deliver_batch(spark: SparkSession, raw: DataFrame, output: str, staging: str) -> None:
+    """Adds the batch's records to ``output``, and replaces versions that landed later than the batch's."""
     rows = decode_arrivals(raw, "landing_file", "landed_at")
-    candidates = first_versions(rows)
-    if sinks.table_exists(spark, output):
-        earlier = (spark.read.parquet(output).where(F.col("batch_id") < batch_id)
-                   .where(in_months_of(rows)).select(*RECORD_KEY))
-        seen = [candidates[c].eqNullSafe(earlier[c]) for c in RECORD_KEY]
-        candidates = candidates.join(earlier, seen[0] & seen[1] & seen[2], "left_anti")
-    sinks.overwrite_partitions(candidates.withColumn("batch_id", F.lit(batch_id)), output,
-                               PARTITIONS)
+
+    def delivered_months(stored: DataFrame | None) -> DataFrame:
+        return first_versions(rows if stored is None else rows.unionByName(stored.select(*STORED)))
+    update_months(spark, in_months_of(rows), staging, {output: delivered_months})
 
 
 def run_first_version_stream(spark: SparkSession, landing_dir: str, output: str,
-                             checkpoint: str, files_per_batch: int = 1) -> None:
+                             checkpoint: str, files_per_batch: int = 1000) -> None:
     """Delivers the records of every landing file not processed yet, then stops."""
     def handler(batch: DataFrame, batch_id: int) -> None:
-        deliver_batch(spark, batch, batch_id, output)
+        deliver_batch(spark, batch, output, f"{checkpoint}/deliveries/batch_{batch_id}")
     run_available(read_landing(spark, landing_dir, files_per_batch), checkpoint, handler)
 
 

@@ -1,4 +1,9 @@
-"""Reading a folder of landing files as a stream, one file per micro-batch."""
+"""Reading a folder of landing files as a stream, and updating stored months from it.
+
+Jobs order files by their own ``landed_at`` and name, never by file times or batches, and
+keep what they need to place a file that arrives out of turn. So any number of files may share
+a batch, and a landing file may come in several parts.
+"""
 
 from __future__ import annotations
 
@@ -12,13 +17,8 @@ from landfall.sources.tables import ARRIVALS
 from landfall.sources import sinks
 
 
-def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw arrival records from the Parquet landing files under ``landing_dir``.
-
-    Files are taken oldest first by modification time, ``files_per_batch`` at
-    a time; one file per batch keeps "earlier file" well defined for the jobs
-    that depend on landing order.
-    """
+def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """Raw arrival records from the Parquet landing files under ``landing_dir``, ``files_per_batch`` at a time."""
     return (spark.readStream.schema(ARRIVALS)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("maxFileAge", "36500d")
@@ -54,6 +54,23 @@ def run_available(stream: DataFrame, checkpoint: str,
     return query
 
 
-def write_for_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes a batch's rows under ``batch_id=<id>``, replacing any earlier attempt."""
-    sinks.overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
+def update_months(spark: SparkSession, months: Column, staging: str,
+                  updates: dict[str, Callable[[DataFrame | None], DataFrame]]) -> None:
+    """Replaces the given ``months`` of stored tables, all of them or none.
+
+    ``updates`` maps a table's path to a function that takes its rows of these months (None if
+    there is no table yet) and returns the new ones. They are staged in ``staging`` first,
+    because Spark cannot replace partitions of a table while reading them. ``staging`` belongs to
+    this update alone: once it is marked complete, a further call publishes what it holds, as the
+    tables may have lost the months being replaced.
+    """
+    complete = f"{staging}/complete"
+    staged = {path: f"{staging}/{i}" for i, path in enumerate(updates)}
+    if not sinks.table_exists(spark, complete):
+        for path, update in updates.items():
+            stored = spark.read.parquet(path).where(months) if sinks.table_exists(spark, path) else None
+            sinks.overwrite(update(stored), staged[path])
+        sinks.overwrite(spark.range(0, 1, 1, 1), complete)
+    for path, new in staged.items():
+        if sinks.table_exists(spark, new):
+            sinks.overwrite_partitions(spark.read.parquet(new), path, ["Year", "Month"])

@@ -3,66 +3,46 @@
 A record is (Year, Month, immigration_id); its current version is the one
 from the latest landed file (ties by the greater file name). A merge reads
 only the months a batch touches, picks the newest version per record with a
-grouped max (partial aggregation, no sort of whole months), stages the
-merged months beside the stream's checkpoint and then replaces exactly those
-months in the table. A merge cut off while it replaces them is finished from
-the staged months. Merging a file twice picks the same versions, so a replay
-leaves the table unchanged, and merging files one by one equals merging them
+grouped max (partial aggregation, no sort of whole months) and replaces exactly those
+months in the table. Merging a file twice picks the same versions, so a replay
+leaves the table unchanged, and merging files one by one or in another order equals merging them
 at once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from landfall.operators.versions import latest_version
 from landfall.plans.fact import FACT_COLUMNS, decode_arrivals
-from landfall.sources import sinks
-from landfall.streaming.landing import in_months_of, read_landing, run_available
+from landfall.plans.records import LANDING_ORDER, RECORD_KEY
+from landfall.streaming.landing import in_months_of, read_landing, run_available, update_months
 
-RECORD_KEY = ("Year", "Month", "immigration_id")
-VERSION = ("landed_at", "landing_file")
 STORED = (*FACT_COLUMNS, "landing_file", "landed_at")
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per record: the version with the greatest (landed_at, landing_file)."""
-    payload = [c for c in STORED if c not in RECORD_KEY]
-    best = F.max_by(F.struct(*payload), F.struct(*VERSION))
-    return (rows.groupBy(*RECORD_KEY).agg(best.alias("v"))
-            .select(*RECORD_KEY, *[F.col(f"v.{c}").alias(c) for c in payload])
-            .select(*STORED))
+    return latest_version(rows.select(*STORED), RECORD_KEY, LANDING_ORDER)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table: str, staging: str) -> None:
-    """Merges decoded rows (fact columns, landing_file, landed_at) into ``table``.
+def merged_versions(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Current versions over the ``stored`` ones and the rows of ``batch``."""
+    return latest_versions(batch if stored is None else batch.select(*STORED).unionByName(stored.select(*STORED)))
+
 
-    The merged months are staged in ``staging`` first, because Spark cannot
-    replace partitions of a table while reading them. ``staging`` belongs to
-    this batch alone: once it is marked complete, a further call publishes
-    what it holds, as the table may have lost the months being replaced. The
-    first merge writes the table directly.
-    """
-    merged, complete = f"{staging}/merged", f"{staging}/complete"
-    if sinks.table_exists(spark, complete):
-        sinks.overwrite_partitions(spark.read.parquet(merged), table, ["Year", "Month"])
-        return
-    if not sinks.table_exists(spark, table):
-        sinks.overwrite_partitions(latest_versions(batch.select(*STORED)), table, ["Year", "Month"])
-        return
-    current = spark.read.parquet(table).where(in_months_of(batch)).select(*STORED)
-    sinks.overwrite(latest_versions(batch.select(*STORED).unionByName(current)), merged)
-    sinks.overwrite(spark.range(0, 1, 1, 1), complete)
-    sinks.overwrite_partitions(spark.read.parquet(merged), table, ["Year", "Month"])
+def merge_batch(spark: SparkSession, batch: DataFrame, table: str, staging: str) -> None:
+    """Merges decoded rows (fact columns, landing_file, landed_at) into ``table``; see ``update_months``."""
+    update_months(spark, in_months_of(batch), staging, {table: lambda stored: merged_versions(batch, stored)})
 
 
 def run_upsert_stream(spark: SparkSession, landing_dir: str, table: str,
-                      checkpoint: str) -> None:
-    """Merges every landing file not merged yet, one file per batch, then stops."""
+                      checkpoint: str, files_per_batch: int = 1000) -> None:
+    """Merges every landing file not merged yet, then stops."""
     def handler(batch: DataFrame, batch_id: int) -> None:
         rows = decode_arrivals(batch, "landing_file", "landed_at")
         merge_batch(spark, rows, table, f"{checkpoint}/merges/batch_{batch_id}")
-    run_available(read_landing(spark, landing_dir, 1), checkpoint, handler)
+    run_available(read_landing(spark, landing_dir, files_per_batch), checkpoint, handler)
 
 
 def current_fact(spark: SparkSession, table: str) -> DataFrame:

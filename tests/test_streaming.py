@@ -12,7 +12,7 @@ import pytest
 
 from tests.oracle import bag
 from landfall.plans.fact import decode_arrivals
-from landfall.streaming import dedup, incremental, port_day_counts, upsert
+from landfall.streaming import dedup, incremental, landing as landing_files, port_day_counts, upsert
 from landfall.streaming.landing import in_months_of, read_landing, with_part
 from tests.landing import local, record, write_landing_file
 
@@ -45,9 +45,8 @@ def test_port_day_counts_drop_late_records(spark, workdir):
     counts = {(r[0], r[1]): r[2] for r in port_day_counts.port_day_counts(spark, out).collect()}
     assert counts[("AAA", D(2016, 3, 10))] == 2
 
-    # Replaying batch 1 (the second file) rewrites the same rows.
-    raw = spark.read.parquet(f"{landing}/f2.parquet")
-    port_day_counts.count_batch(spark, raw, 1, out)
+    # Replaying the second file rewrites the same rows.
+    port_day_counts.count_batch(spark, with_part(spark.read.parquet(f"{landing}/f2.parquet")), out)
     again = {(r[0], r[1]): r[2] for r in port_day_counts.port_day_counts(spark, out).collect()}
     assert again == counts
 
@@ -68,9 +67,9 @@ def test_first_version_is_delivered_once(spark, workdir):
            for r in dedup.delivered(spark, out).collect()}
     assert dedup.delivered(spark, out).count() == 2
     assert got == {7: (D(2016, 1, 9), "f1"), 8: (None, "f2")}
-    # Replaying the second file's batch (batch 1) delivers the same rows again, not more.
+    # Replaying the second file delivers the same rows again, not more.
     before = bag(dedup.delivered(spark, out))
-    dedup.deliver_batch(spark, spark.read.parquet(f"{landing}/f2.parquet"), 1, out)
+    dedup.deliver_batch(spark, spark.read.parquet(f"{landing}/f2.parquet"), out, f"{workdir}/replay")
     assert bag(dedup.delivered(spark, out)) == before
 
 
@@ -115,7 +114,7 @@ def test_merge_cut_off_while_publishing_is_finished(spark, workdir, monkeypatch)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(upsert.sinks, "overwrite_partitions", lose_a_month)
+        patch.setattr(landing_files.sinks, "overwrite_partitions", lose_a_month)
         with pytest.raises(RuntimeError, match="stopped"):
             upsert.merge_batch(spark, second, table, f"{workdir}/merge-1")
     upsert.merge_batch(spark, second, table, f"{workdir}/merge-1")
