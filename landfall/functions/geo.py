@@ -37,6 +37,12 @@ def parse_double(text: Column) -> Column:
     return F.trim(text).try_cast("double")
 
 
+def degrees(text: Column, most: int, positive: str, negative: str) -> Column:
+    """``12.34N`` as 12.34 and ``12.34S`` as -12.34 (or E and W); NULL for other text and beyond ``most`` degrees."""
+    value = F.when(text.rlike(f"^[0-9]+([.][0-9]+)?[{positive}{negative}]$"), F.regexp_replace(text, ".$", "").try_cast("double"))
+    return F.when(value <= most, F.when(text.endswith(negative), -value).otherwise(value))
+
+
 def feet_to_metres(feet: Column) -> Column:
     """Ceiling of feet x 0.3048 computed exactly in decimal (-100 gives -30, 13 gives 4)."""
     return F.ceil(feet.cast("decimal(12,0)") * F.lit(FEET_TO_METRES)).cast("int")

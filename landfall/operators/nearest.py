@@ -13,8 +13,9 @@ distance zero, so a crowded location never multiplies candidate pairs.
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.geo import haversine_km, unit_vector
@@ -49,8 +50,31 @@ def nearest_neighbours(points: DataFrame, id_col: str, lat_col: str, lon_col: st
                       .otherwise(F.col("rep")).alias("nearest_id"),
                       F.lit(0.0).alias("distance_km")))
 
-    settled = []
     pending = locations.where(F.col("n") == 1).select("rep", "lat", "lon", "x", "y", "z")
+    return shared.unionByName(_settle(pending, locations, sides, F.col("c_rep") != F.col("rep")))
+
+
+def nearest_of(queries: DataFrame, points: DataFrame, id_cols: tuple[str, ...], lat_col: str, lon_col: str,
+               sides: tuple[float, ...] = CUBE_SIDES) -> DataFrame:
+    """``queries`` (with ``lat_col`` and ``lon_col``) with the id and distance_km of the nearest of other ``points``.
+
+    On ties the point with the smallest id counts. Without points there are no rows.
+    """
+    x, y, z = unit_vector(F.col("lat"), F.col("lon"))
+    located = points.select(F.col(lat_col).alias("lat"), F.col(lon_col).alias("lon"), F.struct(*id_cols).alias("id"))
+    places = located.groupBy("lat", "lon").agg(F.min("id").alias("rep")).withColumns({"x": x, "y": y, "z": z}).checkpoint()
+    asked = (queries.select(F.col(lat_col).alias("lat"), F.col(lon_col).alias("lon")).distinct()
+             .withColumns({"x": x, "y": y, "z": z, "rep": F.struct("lat", "lon")}))
+    if places.isEmpty():
+        asked = asked.limit(0)
+    found = _settle(asked.select("rep", "lat", "lon", "x", "y", "z"), places, sides, F.lit(True))
+    return queries.join(found.select(F.col("id.lat").alias(lat_col), F.col("id.lon").alias(lon_col), "nearest_id.*", "distance_km"),
+                        [lat_col, lon_col])
+
+
+def _settle(pending: DataFrame, locations: DataFrame, sides: tuple[float, ...], allowed: Column) -> DataFrame:
+    """(id, nearest_id, distance_km) of each ``pending`` location among the ``allowed`` ones of ``locations``."""
+    settled = []
     for h in sides:
         cand = locations.select(F.col("rep").alias("c_rep"), F.col("lat").alias("c_lat"),
                                 F.col("lon").alias("c_lon"), F.col("x").alias("c_x"),
@@ -64,7 +88,7 @@ def nearest_neighbours(points: DataFrame, id_col: str, lat_col: str, lon_col: st
                            *[(F.col(f"q{a}") + F.col("o")[i]).alias(f"c{a}")
                              for i, a in enumerate("xyz")]))
         pairs = (queries.join(cand, ["cx", "cy", "cz"])
-                 .where(F.col("c_rep") != F.col("rep"))
+                 .where(allowed)
                  .select("rep", "c_rep",
                          haversine_km(F.col("lat"), F.col("lon"), F.col("c_lat"), F.col("c_lon"))
                          .alias("d"),
@@ -80,7 +104,4 @@ def nearest_neighbours(points: DataFrame, id_col: str, lat_col: str, lon_col: st
         pending = pending.join(done.select(F.col("id").alias("rep")), "rep", "left_anti").checkpoint()
         if pending.isEmpty():
             break
-    out = shared
-    for part in settled:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, settled)

@@ -12,10 +12,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.geo import degrees, latitude_text, longitude_text, parse_double
 from landfall.operators.interpolate import interpolate_linear
 from landfall.operators.lookup import broadcast_if_small
+from landfall.operators.nearest import nearest_of
 from landfall.operators.ranking import latest_per_key
-from landfall.plans.dimensions import RECENT_AFTER, US_COUNTRY_NAME
+from landfall.plans.dimensions import RECENT_AFTER, US_COUNTRY_NAME, port_airports
 from landfall.plans.fact import LOAD_ARRIVALS_FACT_SQL, arrivals_fact
 from landfall.sources import tables
 
@@ -45,6 +47,29 @@ def city_climate_normals(spark: SparkSession, root: str) -> DataFrame:
     return station_normals(tables.city_temperatures(spark, root))
 
 
+def nearest_station_climate(ports: DataFrame, airports: DataFrame, temps: DataFrame) -> DataFrame:
+    """Monthly normals of the station nearest to each open US airport that matches a port.
+
+    Stations of any country count if they have normals and readable coordinates; on equal
+    distances, the first by name, country and coordinates. No distance is too large.
+    """
+    normals = station_normals(temps)
+    stations = (normals.select(*STATION).distinct()
+                .withColumns({"lat": degrees(F.col("Latitude"), 90, "N", "S"), "lon": degrees(F.col("Longitude"), 180, "E", "W")})
+                .where(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
+    located = port_airports(ports, airports).select(
+        "ident", "Port_Code", parse_double(latitude_text(F.col("coordinates"))).alias("lat"),
+        parse_double(longitude_text(F.col("coordinates"))).alias("lon")).where("abs(lat) <= 90 AND abs(lon) <= 180")
+    nearest = nearest_of(located, stations, STATION, "lat", "lon")
+    return nearest.join(normals, list(STATION)).select("ident", "Port_Code", *STATION, "distance_km", "month", "mean_temperature")
+
+
+def airport_station_climate(spark: SparkSession, root: str) -> DataFrame:
+    """The usual monthly temperatures at each arrival airport's nearest weather station."""
+    return nearest_station_climate(tables.port_codes(spark, root), tables.airport_codes(spark, root),
+                                   tables.city_temperatures(spark, root))
+
+
 def city_temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """Each 2000-2013 station reading minus the station's normal for its month."""
     temps = tables.city_temperatures(spark, root)
@@ -202,3 +227,23 @@ SELECT c.port_code, c."Month", c.arrivals, n.t AS normal_temperature
 FROM c LEFT JOIN port_codes p ON p.Code = c.port_code
 LEFT JOIN n ON n.uc = upper(p.City) AND n.m = c."Month"
 """
+
+AIRPORT_STATION_CLIMATE_SQL = f"""
+WITH normals AS ({CITY_CLIMATE_NORMALS_SQL}),
+s AS (SELECT DISTINCT City, Country, Latitude, Longitude,
+             CAST(substr(Latitude, 1, length(Latitude) - 1) AS DOUBLE) * CASE WHEN Latitude LIKE '%S' THEN -1 ELSE 1 END AS lat,
+             CAST(substr(Longitude, 1, length(Longitude) - 1) AS DOUBLE) * CASE WHEN Longitude LIKE '%W' THEN -1 ELSE 1 END AS lon
+      FROM normals WHERE regexp_matches(Latitude, '^[0-9]+([.][0-9]+)?[NS]$') AND regexp_matches(Longitude, '^[0-9]+([.][0-9]+)?[EW]$')),
+a AS (SELECT a.ident, p.Code AS Port_Code, TRY_CAST(trim(split_part(coordinates, ',', 1), ' ') AS DOUBLE) AS lon,
+             TRY_CAST(trim(split_part(coordinates, ',', 2), ' ') AS DOUBLE) AS lat
+      FROM port_codes p JOIN airport_codes a ON p.Code = a.iata_code AND a.iso_region = 'US-' || trim(p.State, ' ')
+      WHERE a.iso_country = 'US' AND a.type <> 'closed'),
+d AS (SELECT a.ident, a.Port_Code, s.*,
+        2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(s.lat - a.lat) / 2), 2)
+          + cos(radians(a.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lon - a.lon) / 2), 2)))) AS distance_km
+      FROM a JOIN s ON abs(a.lat) <= 90 AND abs(a.lon) <= 180 AND abs(s.lat) <= 90 AND abs(s.lon) <= 180),
+n AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY ident, Port_Code
+      ORDER BY distance_km, City, Country, Latitude, Longitude) = 1)
+SELECT n.ident, n.Port_Code, City, Country, Latitude, Longitude, n.distance_km, m.month, m.mean_temperature
+FROM n JOIN normals m USING (City, Country, Latitude, Longitude)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.codes import is_placeholder_port, is_us_state
@@ -99,8 +99,8 @@ def open_us_airports(airports: DataFrame) -> DataFrame:
     return airports.where((F.col("iso_country") == "US") & (F.col("type") != "closed"))
 
 
-def airport_dimension(ports: DataFrame, airports: DataFrame) -> DataFrame:
-    """Open US airports matched to ports by IATA code and state region.
+def port_airports(ports: DataFrame, airports: DataFrame) -> DataFrame:
+    """Open US airports with the columns of the port that they match by IATA code and state region.
 
     The match is case-sensitive: the port code equals the IATA code and the
     region equals 'US-' plus the port's trimmed state. Two airports with one
@@ -110,8 +110,13 @@ def airport_dimension(ports: DataFrame, airports: DataFrame) -> DataFrame:
     a = open_us_airports(airports)
     cond = ((p["Port_Code"] == a["iata_code"])
             & (a["iso_region"] == F.concat(F.lit("US-"), F.trim(p["State_Code"]))))
+    return broadcast_if_small(p).join(a, cond, "inner")
+
+
+def airport_dimension(ports: DataFrame, airports: DataFrame) -> DataFrame:
+    """Matched airports (see ``port_airports``) with elevations and coordinates as numbers."""
     elevation = F.coalesce(F.col("elevation_ft"), F.lit(0))
-    return (broadcast_if_small(p).join(a, cond, "inner").select(
+    return (port_airports(ports, airports).select(
         "Port_Code", "Port_City", "State_Code", "name", "type",
         elevation.alias("elevation_feet"), feet_to_metres(elevation).alias("elevation_metres"),
         "continent", "iso_country", "iso_region", "municipality", "gps_code", "iata_code",
@@ -143,12 +148,44 @@ def city_temperature_dimension(ports: DataFrame, temperatures: DataFrame) -> Dat
                                   & (F.col("Country") == US_COUNTRY_NAME))
     latest = latest_per_key(readings.select("City", "dt", "AverageTemperature",
                                             "AverageTemperatureUncertainty"), ["City"], "dt")
+    return _port_readings(ports, latest)
+
+
+def _port_readings(ports: DataFrame, readings: DataFrame, *keep: str) -> DataFrame:
+    """Distinct readings of the cities that ports are named after, with ``keep`` carried along."""
     p = port_dimension(ports).where(F.col("Port_City").isNotNull())
-    joined = broadcast_if_small(p).join(latest, F.upper(p["Port_City"]) == F.upper(latest["City"]))
-    return joined.select("Port_Code", "Port_City", F.col("dt").alias("LastMeasuredDate"),
+    joined = broadcast_if_small(p).join(readings, F.upper(p["Port_City"]) == F.upper(readings["City"]))
+    return joined.select(*keep, "Port_Code", "Port_City", F.col("dt").alias("LastMeasuredDate"),
                          "AverageTemperature", "AverageTemperatureUncertainty").distinct()
 
 
+def city_temperature_refreshes(ports: DataFrame, temperatures: DataFrame, dates: list[_dt.date]) -> DataFrame:
+    """What the port city temperatures showed on each of ``dates``, in ``refresh_date``.
+
+    A city's newest readings stand until its next date with readings, so each set of readings is
+    copied to the dates in its span, and no date is computed anew from the whole series.
+    """
+    readings = (temperatures.where((F.col("dt") > F.lit(RECENT_AFTER)) & (F.col("Country") == US_COUNTRY_NAME))
+                .select("City", "dt", "AverageTemperature", "AverageTemperatureUncertainty").distinct())
+    later = Window.partitionBy("City").orderBy(F.unix_date("dt")).rangeBetween(1, Window.unboundedFollowing)
+    spans = readings.withColumn("next", F.min("dt").over(later))
+    shown = F.filter(F.lit(dates).cast("array<date>"), lambda d: (d >= F.col("dt")) & (F.col("next").isNull() | (d < F.col("next"))))
+    return _port_readings(ports, spans.withColumn("refresh_date", F.explode(shown)), "refresh_date")
+
+
+def refresh_city_temperatures(spark: SparkSession, ports: DataFrame, temperatures: DataFrame, table: str) -> None:
+    """Appends the refreshes that the history in ``table`` lacks, one for each date of a recent US reading.
+
+    Earlier refreshes are never rewritten. Their dates are bounded by the calendar.
+    """
+    recent = temperatures.where((F.col("dt") > F.lit(RECENT_AFTER)) & (F.col("Country") == US_COUNTRY_NAME))
+    dates = {r.dt for r in recent.select("dt").distinct().collect()}
+    if sinks.table_exists(spark, table):
+        dates -= {r.refresh_date for r in spark.read.parquet(table).select("refresh_date").distinct().collect()}
+    if dates:
+        sinks.overwrite_partitions(city_temperature_refreshes(ports, temperatures, sorted(dates)), table, ["refresh_date"])
+
+
 # ---------------------------------------------------------------- jobs
 
 def _written(spark: SparkSession, name: str, output: str | None) -> str:
@@ -201,6 +238,14 @@ def build_city_temperature_dimension(spark: SparkSession, root: str,
     return sinks.read_table(spark, path, dim.schema)
 
 
+def city_temperature_history(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Every refresh of the port city temperatures, appended to the history in ``output``."""
+    path = _written(spark, "city_temperature_history", output)
+    ports, readings = tables.port_codes(spark, root), tables.city_temperatures(spark, root)
+    refresh_city_temperatures(spark, ports, readings, path)
+    return sinks.read_table(spark, path, city_temperature_refreshes(ports, readings, []).schema)
+
+
 def us_airports(spark: SparkSession, root: str) -> DataFrame:
     return us_airport_list(tables.airport_codes(spark, root))
 
@@ -272,3 +317,12 @@ SELECT DISTINCT p.Code AS Port_Code, p.City AS Port_City, l.dt AS LastMeasuredDa
 FROM port_codes p JOIN l ON upper(p.City) = upper(l.City)
 WHERE p.City IS NOT NULL
 """
+
+CITY_TEMPERATURE_HISTORY_SQL = """
+WITH r AS (SELECT * FROM city_temperatures WHERE dt > DATE '1999-12-31' AND Country = 'United States'),
+d AS (SELECT DISTINCT dt AS refresh_date FROM r),
+newest AS (SELECT refresh_date, City, max(dt) AS dt FROM d JOIN r ON r.dt <= refresh_date GROUP BY ALL)
+SELECT DISTINCT n.refresh_date, p.Code AS Port_Code, p.City AS Port_City, r.dt AS LastMeasuredDate,
+       r.AverageTemperature, r.AverageTemperatureUncertainty
+FROM newest n JOIN r ON r.City = n.City AND r.dt = n.dt JOIN port_codes p ON upper(p.City) = upper(r.City)
+"""

@@ -49,9 +49,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """Reads a written table with its declared schema, in the schema's column order.
 
     A declared schema keeps partition values as written (no type inference,
-    so a code such as '01' stays text).
+    so a code such as '01' stays text). A table that was never written has no rows.
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
