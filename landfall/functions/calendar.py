@@ -26,3 +26,8 @@ def week_start(d: Column) -> Column:
 def days_between(later: Column, earlier: Column) -> Column:
     """Whole days from ``earlier`` to ``later``."""
     return F.datediff(later, earlier)
+
+
+def years_between(first: str, last: str) -> Column:
+    """Difference of two year columns; NULL where it is no int, so extreme years fail no job."""
+    return F.try_subtract(F.col(last).cast("bigint"), F.col(first).cast("bigint")).try_cast("int")

@@ -63,10 +63,15 @@ def visa_category(c: Column | str) -> Column:
     return expr.otherwise("Unknown")
 
 
+def date_of_digits(c: Column | str, form: str) -> Column:
+    """A text of eight digits as a date in the given form, NULL when they form no real date."""
+    c = _col(c)
+    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, form))
+
+
 def admitted_until(c: Column | str) -> Column:
     """An MMDDYYYY text as a date when it is eight digits forming a real date, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "MMddyyyy"))
+    return date_of_digits(c, "MMddyyyy")
 
 
 def utc_date(ts: Column | str) -> Column:

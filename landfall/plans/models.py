@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.calendar import days_between
+from landfall.functions.calendar import days_between, years_between
 from landfall.operators.lookup import BROADCAST_MAX_ROWS
 from landfall.plans.fact import arrivals_fact
 
@@ -79,7 +79,7 @@ def stay_features(df: DataFrame) -> DataFrame:
     High-cardinality codes such as port, citizenship and airline showed no
     signal and only added variance, so they are left out.
     """
-    age = F.col("Year") - F.col("birth_year")
+    age = years_between("birth_year", "Year")
     return df.select(
         "*",
         F.coalesce(F.col("visa_type"), F.lit("none")).alias("f_visa"),

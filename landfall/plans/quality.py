@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from landfall.functions import decode
+from landfall.functions import decode, geo
 from landfall.functions.codes import is_invalid_country
 from landfall.operators.lookup import broadcast_if_small
 from landfall.plans.fact import (ARRIVALS_FACT_WITH_SOURCE_SQL, FACT_COLUMNS,
@@ -43,6 +44,51 @@ def input_row_audit(spark: SparkSession, root: str) -> DataFrame:
     return input_row_counts(spark, root)
 
 
+def unreadable_values(name: str, schema: T.StructType) -> dict[str, Column]:
+    """Per column of the raw input ``name`` that can hold them: whether a known value can't be read as what it stands for."""
+    decoded = dict.fromkeys(("cicid", "i94yr", "i94mon", "i94cit", "biryear"), decode.to_int) | dict.fromkeys(
+        ("arrdate", "depdate"), decode.sas_date) if name == "arrivals" else {}
+    coordinates = F.col("coordinates")
+    special = {
+        "dtadfile": lambda: decode.date_of_digits("dtadfile", "yyyyMMdd").isNull(),
+        "dtaddto": lambda: decode.admitted_until("dtaddto").isNull(),
+        "coordinates": lambda: (geo.parse_float(geo.longitude_text(coordinates)).isNull()
+                                | geo.parse_float(geo.latitude_text(coordinates)).isNull()),
+        "Latitude": lambda: geo.degrees(F.col("Latitude"), 90, "N", "S").isNull(),
+        "Longitude": lambda: geo.degrees(F.col("Longitude"), 180, "E", "W").isNull(),
+    }
+    found = {}
+    for field in schema.fields:
+        if field.name in decoded:
+            found[field.name] = decoded[field.name](field.name).isNull()
+        elif field.name in special:
+            found[field.name] = special[field.name]()
+        elif isinstance(field.dataType, T.DoubleType):
+            found[field.name] = F.isnan(field.name) | (F.abs(field.name) == float("inf"))
+    return found
+
+
+def column_report(named: dict[str, DataFrame]) -> DataFrame:
+    """(source, column_name, rows, missing, unreadable) of every column of the ``named`` raw inputs.
+
+    One scan and one row of counts per input, however many columns it has.
+    """
+    def of(name: str, table: DataFrame) -> DataFrame:
+        unreadable = unreadable_values(name, table.schema)
+        columns = [F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("missing"),
+                            (F.count_if(F.col(c).isNotNull() & unreadable[c]) if c in unreadable
+                             else F.lit(0).cast("long")).alias("unreadable")) for c in table.columns]
+        return (table.agg(F.count(F.lit(1)).alias("rows"), F.array(*columns).alias("columns"))
+                .select(F.lit(name).alias("source"), "rows", F.inline("columns"))
+                .select("source", "column_name", "rows", "missing", "unreadable"))
+    return reduce(DataFrame.unionByName, [of(*item) for item in named.items()])
+
+
+def input_column_report(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and unreadable values of every column of the seven raw inputs."""
+    return column_report({name: tables.read_input(spark, root, name) for name in tables.INPUT_NAMES})
+
+
 def landing_audit(fact_with_source: DataFrame, *by: str) -> DataFrame:
     """Rows per landing file and arrival month, with rows whose arrival date failed to decode."""
     return (fact_with_source.groupBy("landing_file", *by, "Year", "Month")
@@ -371,3 +417,24 @@ r AS (
   FROM f)
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+
+def _column_report_sql(name: str) -> str:
+    number = "NOT (isfinite({c}) AND trunc({c}) BETWEEN {low} AND {high})"
+    rules = {c: number.format(c=c, low=-2147483648, high=2147483647) for c in ("cicid", "i94yr", "i94mon", "i94cit", "biryear")}
+    rules |= {c: number.format(c=c, low=-715509, high=2936549) for c in ("arrdate", "depdate")}
+    rules["dtadfile"] = "NOT regexp_full_match(dtadfile, '[0-9]{8}') OR try_strptime(dtadfile, '%Y%m%d') IS NULL OR dtadfile < '0001'"
+    rules["dtaddto"] = "NOT regexp_full_match(dtaddto, '[0-9]{8}') OR try_strptime(dtaddto, '%m%d%Y') IS NULL OR right(dtaddto, 4) = '0000'"
+    rules["coordinates"] = ("try_cast(trim(split_part(coordinates, ',', 1), ' ') AS FLOAT) IS NULL"
+                            " OR try_cast(trim(split_part(coordinates, ',', 2), ' ') AS FLOAT) IS NULL")
+    rules |= {c: f"NOT regexp_full_match({c}, '[0-9]+([.][0-9]+)?[{ends}]') OR try_cast(left({c}, -1) AS DOUBLE) > {most}"
+              for c, ends, most in (("Latitude", "NS", 90), ("Longitude", "EW", 180))}
+    fields = tables.INPUT_SCHEMAS[name].fields
+    rules = {f.name: rules.get(f.name, f"NOT isfinite({f.name})" if isinstance(f.dataType, T.DoubleType) else "false") for f in fields}
+    counts = ", ".join(f"{{'name': '{c}', 'missing': count(*) FILTER (WHERE \"{c}\" IS NULL), "
+                       f"'unreadable': count(*) FILTER (WHERE \"{c}\" IS NOT NULL AND ({rule}))}}" for c, rule in rules.items())
+    return f"""SELECT '{name}' AS source, c.name AS column_name, n AS rows, c.missing, c.unreadable
+               FROM (SELECT count(*) AS n, [{counts}] AS columns FROM {name}), unnest(columns) AS u(c)"""
+
+
+INPUT_COLUMN_REPORT_SQL = " UNION ALL ".join(map(_column_report_sql, tables.INPUT_NAMES))

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions import decode
 from landfall.operators.versions import latest_version, version_spans
 from landfall.plans.fact import ARRIVALS_FACT_WITH_SOURCE_SQL, FACT_COLUMNS, FACT_COLUMNS_SELECT, arrivals_fact
+from landfall.sources import tables
 
 RECORD_KEY = ("Year", "Month", "immigration_id")
 LANDING_ORDER = ("landed_at", "landing_file")
@@ -60,6 +62,50 @@ def visitors_present_by_day(spark: SparkSession, root: str) -> DataFrame:
     return present_by_day(current)
 
 
+def staying_share(stays: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate per visa_type of the share of visitors still there after each number of days.
+
+    ``stays`` has visa_type, days and finished. Unfinished stays count as at risk up to the last
+    day they are known for. Windows run over one row per visa type and length.
+    """
+    lengths = stays.groupBy("visa_type", "days").agg(F.count(F.lit(1)).alias("n"), F.count_if("finished").alias("departures"))
+    longer = Window.partitionBy("visa_type").orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    shorter = Window.partitionBy("visa_type").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return (lengths.withColumn("at_risk", F.sum("n").over(longer)).where("departures > 0")
+            .select("visa_type", "days", "at_risk", "departures",
+                    F.product(1 - F.col("departures") / F.col("at_risk")).over(shorter).alias("share_staying")))
+
+
+def stay_survival_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of visitors still in the country by days since arrival, per visa type.
+
+    Stays are those of the records' current versions. One without a departure is known to last
+    until the day on which its version landed. Negative lengths are left out.
+    """
+    rows = arrivals_fact(spark, root, *LANDING_ORDER).where(F.col("immigration_id").isNotNull())
+    current = latest_version(rows.select(*RECORD_KEY, *LANDING_ORDER, "visa_type", "arrival_date", "departure_date"),
+                             RECORD_KEY, LANDING_ORDER)
+    until = F.coalesce("departure_date", decode.utc_date("landed_at"))
+    return staying_share(current.select("visa_type", F.datediff(until, "arrival_date").alias("days"),
+                                        F.col("departure_date").isNotNull().alias("finished")).where("days >= 0"))
+
+
+def port_pair_revisits(spark: SparkSession, root: str) -> DataFrame:
+    """Per port: how often visitors who arrived there arrive next through another port.
+
+    All rows of a visitor and date are one arrival, at the smallest of their ports. So a visitor's
+    window has at most a row per day.
+    """
+    arrivals = (tables.arrivals(spark, root)
+                .select(decode.to_long("admnum").alias("visitor"), "i94port", decode.sas_date("arrdate").alias("day"))
+                .where("visitor IS NOT NULL AND i94port IS NOT NULL AND day IS NOT NULL")
+                .groupBy("visitor", "day").agg(F.min("i94port").alias("port")))
+    before = F.lag("port").over(Window.partitionBy("visitor").orderBy("day"))
+    return (arrivals.withColumn("first_port", before).where(F.col("first_port").isNotNull()).groupBy("first_port")
+            .agg(F.count(F.lit(1)).alias("revisits"), F.count_if(F.col("port") != F.col("first_port")).alias("other_port_revisits"))
+            .withColumn("share_other", F.col("other_port_revisits") / F.col("revisits")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _STATE = ", ".join(c for c in FACT_COLUMNS if c not in RECORD_KEY)
@@ -95,3 +141,24 @@ SELECT d.state_of_stay, d.day,
 FROM days d JOIN spans s ON s.state_of_stay IS NOT DISTINCT FROM d.state_of_stay AND s.arrival_date <= d.day
 GROUP BY ALL
 """
+
+STAY_SURVIVAL_CURVE_SQL = f"""
+WITH stays AS (SELECT visa_type, coalesce(departure_date, CAST(landed_at AT TIME ZONE 'UTC' AS DATE)) - arrival_date AS days,
+                      departure_date IS NOT NULL AS finished FROM ({CURRENT_STAYS_SQL})),
+ends AS (SELECT visa_type, days, count(*) AS departures FROM stays WHERE finished AND days >= 0 GROUP BY ALL),
+risk AS (SELECT e.visa_type, e.days, e.departures, count(*) AS at_risk
+         FROM ends e JOIN stays s ON s.visa_type = e.visa_type AND s.days >= e.days GROUP BY ALL)
+SELECT visa_type, CAST(days AS INTEGER) AS days, at_risk, departures,
+       product(1 - departures / at_risk) OVER (PARTITION BY visa_type ORDER BY days) AS share_staying
+FROM risk
+"""
+
+PORT_PAIR_REVISITS_SQL = f"""
+WITH a AS (SELECT CAST(trunc(admnum) AS BIGINT) AS visitor, arrival_date AS day, min(port_code) AS port
+           FROM ({FACT_COLUMNS_SELECT}, admnum FROM arrivals)
+           WHERE isfinite(admnum) AND port_code IS NOT NULL AND arrival_date IS NOT NULL GROUP BY ALL),
+r AS (SELECT b.port, (SELECT arg_max(a.port, a.day) FROM a WHERE a.visitor = b.visitor AND a.day < b.day) AS first_port FROM a b)
+SELECT first_port, count(*) AS revisits, count(*) FILTER (WHERE port <> first_port) AS other_port_revisits,
+       count(*) FILTER (WHERE port <> first_port) / count(*) AS share_other
+FROM r WHERE first_port IS NOT NULL GROUP BY ALL
+"""

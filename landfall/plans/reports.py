@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import decode
-from landfall.functions.calendar import days_between
+from landfall.functions.calendar import days_between, years_between
 from landfall.operators.lookup import broadcast_if_small
 from landfall.plans.fact import LOAD_ARRIVALS_FACT_SQL, arrivals_fact
-from landfall.sources import tables
+from landfall.sources import sinks, tables
 
 
 
@@ -133,8 +133,9 @@ def monthly_summary(spark: SparkSession, root: str, output: str | None = None) -
     """Publishes the monthly summary under ``output`` (a fresh shared folder by default)."""
     from landfall.session import scratch_path
     path = output or scratch_path(spark, "monthly_summary")
-    write_monthly_summary(monthly_summary_table(arrivals_fact(spark, root)), path)
-    return spark.read.parquet(path).select(*MONTHLY_SUMMARY_KEYS, "arrivals")
+    summary = monthly_summary_table(arrivals_fact(spark, root))
+    write_monthly_summary(summary, path)
+    return sinks.read_table(spark, path, summary.schema)
 
 
 VISA_COLUMNS = {"Business": "business", "Pleasure": "pleasure", "Student": "student",
@@ -184,7 +185,7 @@ def age_profile_by_citizenship(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals per citizenship and age band (age = Year minus birth year)."""
     fact = arrivals_fact(spark, root)
     return (fact.groupBy("country_of_citizenship",
-                         age_band(F.col("Year") - F.col("birth_year")).alias("age_band"))
+                         age_band(years_between("birth_year", "Year")).alias("age_band"))
             .agg(_count()))
 
 
@@ -303,7 +304,7 @@ def enrich_arrivals(fact: DataFrame, ports: DataFrame, countries: DataFrame) ->
                     F.weekofyear(d).alias("arrival_weekofyear"),
                     F.quarter(d).alias("arrival_quarter"),
                     F.dayofweek(d).alias("arrival_dayofweek"),
-                    (F.col("Year") - F.col("birth_year")).alias("age")))
+                    years_between("birth_year", "Year").alias("age")))
 
 
 def arrivals_enriched(spark: SparkSession, root: str) -> DataFrame:

@@ -42,11 +42,16 @@ def read_fact_month(spark: SparkSession, path: str, schema: T.StructType, year:
 
 def arrivals_for_month(spark: SparkSession, root: str, year: int = 2016, month: int = 7,
                        store: str | None = None) -> DataFrame:
-    """Stores the fact (under ``store``, a fresh shared folder by default) and reads one month."""
+    """One month of the fact stored under ``store``.
+
+    Where nothing is stored yet (always without ``store``), the fact is stored first, by default in
+    a fresh shared folder.
+    """
     from landfall.session import scratch_path
     path = store or scratch_path(spark, "immigrations_table")
     fact = arrivals_fact(spark, root)
-    store_fact(fact, path)
+    if store is None or not sinks.table_exists(spark, store):
+        store_fact(fact, path)
     return read_fact_month(spark, path, fact_schema(fact), year, month)
 
 
