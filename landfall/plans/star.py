@@ -1,8 +1,7 @@
 """The whole star schema, built from the seven raw inputs under one output root.
 
 Ports load first because three dimensions join to them. Every input, a Parquet table or a
-delimited text file, is read with its declared schema and its rows are counted while the tables are
-written (an observed metric, not an extra pass). Reruns are idempotent: the
+delimited text file, is read with its declared schema and its rows are counted. Reruns are idempotent: the
 fact replaces the months present in the input, the time table gains only
 dates it lacks, and every other table is replaced whole.
 """
@@ -13,10 +12,11 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.plans import dimensions, fact as fact_plan
+from landfall.plans.quality import input_row_counts
 from landfall.plans.storage import store_fact
 from landfall.session import scratch_path
 from landfall.sources import csv, sinks, tables
@@ -25,12 +25,6 @@ STAR_TABLES = ("immigrations_table", "time_table", "ports_table", "Country_table
                "Demographics_table", "airports_table", "city_temperatures")
 
 
-def counted(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, Observation]:
-    """A raw input with an observation that counts its rows as they stream past."""
-    obs = Observation(f"rows_{name}")
-    return tables.read_input(spark, root, name).observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def extend_time_table(spark: SparkSession, dates: DataFrame, path: str) -> None:
     """Appends calendar rows for dates not yet stored, partitioned by year and month.
 
@@ -96,17 +90,11 @@ def write_star(spark: SparkSession, inputs: dict[str, DataFrame], output: str) -
 def build_star_schema(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Builds the star schema and reports the rows each table holds afterwards.
 
-    The input row counts observed during the build are stored beside the
-    tables, under ``_audit/input_rows``.
+    The row counts of the inputs are stored beside the tables, under ``_audit/input_rows``.
     """
     out = output or scratch_path(spark, "star")
-    inputs, observed = {}, {}
-    for name in tables.INPUT_NAMES:
-        inputs[name], observed[name] = counted(spark, root, name)
-    # The dates are a second pass over the arrivals, which must not be counted again.
-    star = write_star(spark, inputs, out)
-    counts = [(name, int(seen.get["rows"])) for name, seen in sorted(observed.items())]
-    sinks.overwrite(spark.createDataFrame(counts, "source string, rows bigint"), f"{out}/_audit/input_rows")
+    sinks.overwrite(input_row_counts(spark, root), f"{out}/_audit/input_rows")
+    star = write_star(spark, {name: tables.read_input(spark, root, name) for name in tables.INPUT_NAMES}, out)
     return reduce(DataFrame.unionByName, [
         table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name, table in star.items()])
@@ -132,12 +120,15 @@ def build_star_from_csv(spark: SparkSession, arrivals: DataFrame, files: dict[st
     ``_audit/input_columns``: its rows, and per column the values that can't be read as the declared type,
     which load as NULL.
     """
-    inputs, observed = {"arrivals": arrivals}, {}
+    inputs, report = {"arrivals": arrivals}, []
     for name, path in files.items():
-        inputs[name], observed[name] = csv.read_text_table(spark, path, name, separators[name])
+        # Text is parsed once, whole, however often the build then reads the table.
+        parsed, seen = csv.read_text_table(spark, path, name, separators[name])
+        staged = scratch_path(spark, f"text-{name}")
+        sinks.overwrite(parsed, staged)
+        inputs[name] = sinks.read_table(spark, staged, parsed.schema)
+        report += [(name, column, seen.get["rows"], seen.get[column]) for column in parsed.columns]
     star = write_star(spark, inputs, output)
-    report = [(name, column, seen.get["rows"], seen.get[column]) for name, seen in observed.items()
-              for column in tables.INPUT_SCHEMAS[name].fieldNames()]
     sinks.overwrite(spark.createDataFrame(report, "source string, column_name string, rows bigint, unreadable bigint"),
                     f"{output.rstrip('/')}/_audit/input_columns")
     return missing_values(star)

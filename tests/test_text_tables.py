@@ -80,3 +80,12 @@ def test_empty_inputs_give_empty_tables(spark, workdir):
         built = star.write_star(spark, inputs, f"{workdir}/star")
         assert {name: table.count() for name, table in built.items()} == dict.fromkeys(star.STAR_TABLES, 0)
     assert star.missing_values(built).where("rows = 0 AND missing = 0").count() == 60
+
+
+def test_text_files_without_rows(spark, workdir):
+    files = {name: f"{local(workdir)}/{name}.csv" for name in raw_tables()}
+    for name, path in files.items():
+        write_text(path, tables.INPUT_SCHEMAS[name].fieldNames(), [], ",")
+    missing = star.build_star_from_csv(spark, spark.createDataFrame([], tables.ARRIVALS), files, f"{workdir}/star", dict.fromkeys(files, ","))
+    assert missing.where("rows = 0 AND missing = 0").count() == missing.count() == 60
+    assert spark.read.parquet(f"{workdir}/star/_audit/input_columns").where("rows = 0").count() == 40
