@@ -164,10 +164,13 @@ def documents_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with the values of all secrets in ``text`` replaced by ``mask``; null texts stay null."""
-    found = find_secrets(docs)
+    # Further columns may be named like those that the search adds.
+    others = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "source")}
+    found = find_secrets(docs.select(*[F.col(f"`{c}`").alias(others.get(c, c)) for c in docs.columns]))
     owned = F.array_distinct(F.transform(F.filter("secret_spans", lambda s: s["kind"] == KINDS.index("owned")),
                                          lambda s: s["value"]))
     text = F.aggregate(owned, F.col("text"), lambda t, value: F.replace(t, value, F.lit(mask)))
     text = F.regexp_replace(text, ASSIGN_VALUE, "$1" + mask)
     text = F.regexp_replace(F.regexp_replace(text, ACCESS, mask), HEX, mask)
-    return found.withColumn("text", F.when(F.size("secret_spans") > 0, text).otherwise(F.col("text"))).select(*docs.columns)
+    return found.withColumn("text", F.when(F.size("secret_spans") > 0, text).otherwise(F.col("text"))).select(
+        *[F.col(others.get(c, c)).alias(c) for c in docs.columns])

@@ -11,8 +11,10 @@ can write to will do.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +108,17 @@ class WordEncoder:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
 
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this Python process for ``tokenizer``, with the words that earlier tasks met.
+
+    Code shipped to tasks is rebuilt for each of them, so the encoder is kept in a module of its own.
+    """
+    kept = sys.modules.setdefault("landfall_word_encoder", ModuleType("landfall_word_encoder"))
+    if getattr(kept, "tokenizer", None) != tokenizer:
+        kept.tokenizer, kept.encoder = tokenizer, WordEncoder(tokenizer)
+    return kept.encoder
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = 0) -> None:
     """Writes the ids of ``docs`` (doc_id, text) to ``path`` in doc_id order, ``end_id`` after each document.
 
@@ -131,7 +144,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
         number = first = size = 0
         doc_ids, parts = [], []
         for batch in batches:
-            encoder, at = encoder or WordEncoder(tokenizer), 0
+            encoder, at = encoder or word_encoder(tokenizer), 0
             for texts in text_slices(batch["text"], SLICE_BYTES):
                 doc_ids += batch["doc_id"].slice(at, len(texts)).to_pylist()
                 for ids in encoder.encode([t or "" for t in texts.to_pylist()]):
@@ -169,7 +182,8 @@ def _read(spark: SparkSession, path: str, column: str, result) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ends = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"], row["samples"]).values()
+                bounds = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"], row["samples"])
+                ends = np.array([bounds.select(i) for i in range(bounds.count)], np.int64)
                 ids = np.frombuffer(row["ids"], f"<u{row['width']}")
                 starts = np.r_[0, ends[:-1]]
                 yield pa.record_batch([

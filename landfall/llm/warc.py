@@ -105,7 +105,9 @@ class WarcReader(DataSourceReader):
         found = store.get_file_info(fs.FileSelector(path, recursive=True))
         return [Archive(f.path) for f in found if f.path.endswith((".warc", ".warc.gz"))]
 
-    def read(self, partition: Archive) -> Iterator[tuple]:
+    def read(self, partition: Archive | None) -> Iterator[tuple]:
+        if partition is None:       # no archive was found
+            return
         store, _ = fs.FileSystem.from_uri(self.path)
         with io.BufferedReader(store.open_input_file(partition.path), 1 << 16) as file:
             packed = partition.path.endswith(".gz")

@@ -54,3 +54,8 @@ def test_archives_give_pages_back(spark, workdir):
         4: (5, "response", None), 5: (0, "response", None), None: (5, "response", None)}
     one = spark.read.format("warc").option("path", workdir).load().where("target_uri = 'http://d'")
     assert [bytes(r.payload) for r in one.collect()] == [b"short"]
+
+
+def test_archives_of_no_pages(spark, workdir):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{workdir}/pages.parquet")
+    assert warc.pages_archived(spark, workdir).count() == 0
