@@ -210,12 +210,16 @@ def build_country_dimension(spark: SparkSession, root: str, output: str | None =
     return sinks.read_table(spark, path, dim.schema)
 
 
-def build_demographics_dimension(spark: SparkSession, root: str,
-                                 output: str | None = None) -> DataFrame:
-    """Writes Demographics_table, replacing the previous version, and reads it back."""
+def build_demographics_dimension(spark: SparkSession, root: str, output: str | None = None,
+                                 demographics: DataFrame | None = None) -> DataFrame:
+    """Writes Demographics_table, replacing the previous version, and reads it back.
+
+    ``demographics`` may come from elsewhere than ``root``, such as the delivered text file.
+    """
     path = _written(spark, "Demographics_table", output)
-    dim = demographics_dimension(tables.port_codes(spark, root),
-                                 tables.city_demographics(spark, root))
+    if demographics is None:
+        demographics = tables.city_demographics(spark, root)
+    dim = demographics_dimension(tables.port_codes(spark, root), demographics)
     sinks.overwrite(dim, path)
     return sinks.read_table(spark, path, dim.schema)
 
