@@ -10,7 +10,7 @@ import pytest
 from tests.oracle import assert_same
 
 MODULES = ["rankings", "reports", "dimensions", "quality", "climate", "places", "storage",
-           "fact", "star", "approx", "records", "questions"]
+           "fact", "star", "approx", "records", "questions", "cities"]
 
 
 def pairs():
