@@ -6,9 +6,10 @@ is that of the unlabelled texts less the share the positives account for. That d
 cannot be below zero: where a fit drives it there, the step is taken back (non-negative
 positive-unlabelled learning).
 
-Features are the first four and six bytes of each word (letters A-Z lower-cased), which
-holds for inflected and joined words as well. A linear model on the features that set the
-positives apart gives the score. Whole texts count.
+Features are runs of four and six bytes from every letter of each word on (letters A-Z
+lower-cased), those at a word's start being features of their own. So inflected and joined
+words are known by their parts, and so are words in scripts that put no blanks between them.
+A linear model on the features that set the positives apart gives the score. Whole texts count.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.common import flat_bytes, fold, table, text_slices
+from landfall.llm.common import flat_bytes, fold, staged, table, text_slices
 
-PREFIXES = (4, 6)
+SIZES = (4, 6)
 BUCKETS = 1 << 20
 SLICE_BYTES = 1 << 20
 # Part of a word: digits, letters A-Z in lower case, and every byte of other letters.
@@ -32,27 +33,33 @@ for low, high, shift in ((48, 58, 0), (65, 91, 32), (97, 123, 0), (128, 256, 0))
     WORD[low:high] = np.arange(low, high) + shift
 
 
-def word_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(row, bucket) of the hashed beginnings of every word, repeats included."""
+def word_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each part of a word starts in the bytes of all texts, its bucket, and where texts start.
+
+    Parts repeat. Words shorter than a part count as one; inside a word, parts are whole.
+    """
     flat, offsets = flat_bytes(texts)
-    part = np.zeros(len(flat) + max(PREFIXES), np.uint8)
-    part[:len(flat)] = WORD[flat]
-    fresh = part[:len(flat)] != 0
-    fresh[1:] &= part[:max(len(flat) - 1, 0)] == 0
-    firsts = offsets[:-1][offsets[:-1] < len(flat)]
-    fresh[firsts] = part[firsts] != 0
-    start = np.flatnonzero(fresh)
-    row = np.searchsorted(offsets, start, "right") - 1
-    end = offsets[row + 1]
-    code, alive = np.zeros(len(start), np.uint64), np.ones(len(start), bool)
-    buckets = []
-    for i in range(max(PREFIXES)):
-        byte = part[start + i]
-        alive &= (byte != 0) & (start + i < end)
-        code = code << np.uint64(8) | np.where(alive, byte, 0).astype(np.uint64)
-        if i + 1 in PREFIXES:
-            buckets.append(((code + np.uint64(i)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64))
-    return np.tile(row, len(buckets)), np.concatenate(buckets)
+    size = len(flat)
+    part = np.zeros(size + max(SIZES), np.uint8)
+    part[:size] = WORD[flat]
+    borders = offsets[1:-1]
+    alive = part[:size] != 0
+    fresh = alive.copy()
+    fresh[1:] &= ~alive[:-1]
+    fresh[borders[borders < size]] = alive[borders[borders < size]]
+    letter = alive & (flat & 0xC0 != 0x80)      # not in the middle of a character
+    code = np.where(fresh, 0, 1).astype(np.uint64)
+    places, buckets = [], []
+    for i in range(max(SIZES)):
+        if i:
+            alive &= part[i:size + i] != 0
+            alive[borders[borders >= i] - i] = False
+        code = code << np.uint64(8) | part[i:size + i] * alive
+        if i + 1 in SIZES:
+            at = np.flatnonzero(letter & (fresh | alive))
+            places.append(at)
+            buckets.append(((code[at] + np.uint64(i)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64))
+    return np.concatenate(places), np.concatenate(buckets), offsets
 
 
 @dataclass
@@ -63,27 +70,24 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        row, bucket = word_starts(texts)
+    def features(self, texts: pa.Array) -> np.ndarray:
+        """Features of all texts, repeats included: text number times the number of weights, plus place."""
+        at, bucket, offsets = word_parts(texts)
         place = self.place[bucket]
-        once = np.unique(row[place >= 0] * len(self.weights) + place[place >= 0])
+        held = np.flatnonzero(place >= 0)
+        return (np.searchsorted(offsets, at[held], "right") - 1) * len(self.weights) + place[held]
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        once = np.unique(self.features(texts))
         total = np.bincount(once // len(self.weights), self.weights[once % len(self.weights)], len(texts))
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -50, 50)))
 
 
-def fit(row: np.ndarray, bucket: np.ndarray, toxic: np.ndarray, prior: float, features: int = 2048,
-        steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
-    """Fits the model to texts given as distinct (row, bucket) pairs.
-
-    ``toxic[i]`` marks text i as a positive; the others are unlabelled. ``prior`` is the share
-    of toxic texts among the unlabelled.
-    """
-    n_pos, n_all = max(toxic.sum(), 1), max((~toxic).sum(), 1)
-    among_pos = np.bincount(bucket[toxic[row]], minlength=BUCKETS)
-    among_all = np.bincount(bucket[~toxic[row]], minlength=BUCKETS)
+def choose_features(among_pos: np.ndarray, among_all: np.ndarray, n_pos: int, n_all: int, features: int = 2048) -> ToxicityModel:
+    """An untrained model on the buckets that set positives apart, from the texts of each group that hold a bucket."""
     # Log-likelihood gain of a feature's own share of positives; by chance, the best of all
     # features in use reaches about the log of their number.
-    both, usual = among_pos + among_all, n_pos / (n_pos + n_all)
+    both, usual = among_pos + among_all, n_pos / max(n_pos + n_all, 1)
     gain = (among_pos * np.log(np.maximum(among_pos, 1) / np.maximum(both * usual, 1e-9))
             + among_all * np.log(np.maximum(among_all, 1) / np.maximum(both * (1 - usual), 1e-9)))
     gain[among_pos <= both * usual] = 0
@@ -91,9 +95,18 @@ def fit(row: np.ndarray, bucket: np.ndarray, toxic: np.ndarray, prior: float, fe
     chosen = chosen[gain[chosen] > np.log(np.count_nonzero(both) + 1) + 1]
     place = np.full(BUCKETS, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
-    kept = place[bucket] >= 0
-    row, at = row[kept], place[bucket[kept]]
-    weights, bias = np.zeros(max(len(chosen), 1)), -2.0
+    return ToxicityModel(place, np.zeros(max(len(chosen), 1)), -2.0)
+
+
+def fit(model: ToxicityModel, row: np.ndarray, at: np.ndarray, toxic: np.ndarray, prior: float,
+        steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
+    """Fits ``model`` to texts given as distinct pairs of a text ``row`` and a feature's place ``at``.
+
+    ``toxic[i]`` marks text i as a positive; the others are unlabelled. ``prior`` is the share
+    of toxic texts among the unlabelled.
+    """
+    n_pos, n_all = max(toxic.sum(), 1), max((~toxic).sum(), 1)
+    weights, bias = model.weights, model.bias
     mean, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, steps + 1):
         p = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[at], len(toxic)) + bias, -50, 50)))
@@ -108,7 +121,7 @@ def fit(row: np.ndarray, bucket: np.ndarray, toxic: np.ndarray, prior: float, fe
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
         change = rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
         weights, bias = weights - change[:-1], bias - change[-1]
-    return ToxicityModel(place, weights, float(bias))
+    return ToxicityModel(model.place, weights, float(bias))
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, positives: int = 6000,
@@ -129,21 +142,37 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, positives: int = 60
                       (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20)).alias("drawn"))
               .where("confirmed OR drawn"))
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sample = staged(sample, "toxicity-sample")
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((3, BUCKETS), np.int64)
         for batch in batches:
             for i in range(batch.num_rows):
-                buckets = np.unique(word_starts(batch["text"].slice(i, 1))[1]).astype(np.int32)
-                yield pa.record_batch([batch["confirmed"].slice(i, 1), batch["drawn"].slice(i, 1),
-                                       pa.array([buckets.tobytes()], pa.binary())], names=["confirmed", "drawn", "buckets"])
+                held = np.unique(word_parts(batch["text"].slice(i, 1))[1])
+                counts[0, held] += batch["confirmed"][i].as_py()
+                counts[1, held] += batch["drawn"][i].as_py()
+        hit = np.flatnonzero(counts.any(0))
+        yield pa.record_batch([pa.array(hit), pa.array(counts[0, hit]), pa.array(counts[1, hit])], names=["bucket", "confirmed", "drawn"])
+
+    counts = np.zeros((2, BUCKETS))
+    tallied = (sample.mapInArrow(tally, "bucket long, confirmed long, drawn long").groupBy("bucket")
+               .agg(F.sum("confirmed").alias("confirmed"), F.sum("drawn").alias("drawn")).toArrow())
+    counts[:, tallied["bucket"].to_numpy()] = tallied["confirmed"].to_numpy(), tallied["drawn"].to_numpy()
+    sizes = sample.agg(F.count_if("confirmed"), F.count_if("drawn")).first()
+    model = choose_features(*counts, *sizes)
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.unique(model.features(batch["text"].slice(i, 1))).astype("<i2").tobytes() for i in range(batch.num_rows)]
+            yield pa.record_batch([batch["confirmed"], batch["drawn"], pa.array(held, pa.binary())], names=["confirmed", "drawn", "places"])
 
-    rows = (sample.mapInArrow(features, "confirmed boolean, drawn boolean, buckets binary")
-            .limit(2 * (positives + unlabelled)).toArrow().to_pylist())
+    rows = sample.mapInArrow(features, "confirmed boolean, drawn boolean, places binary").toArrow().to_pylist()
     # The unlabelled sample is drawn from all text, so a confirmed example can be in both.
-    chosen = [r["buckets"] for r in rows if r["confirmed"]]
+    chosen = [r["places"] for r in rows if r["confirmed"]]
     toxic = np.arange(len(chosen) + sum(r["drawn"] for r in rows)) < len(chosen)
-    lists = [np.frombuffer(b, np.int32) for b in chosen + [r["buckets"] for r in rows if r["drawn"]]]
+    lists = [np.frombuffer(b, "<i2") for b in chosen + [r["places"] for r in rows if r["drawn"]]]
     row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    return fit(row, np.concatenate([np.zeros(0, np.int32), *lists]), toxic, prior)
+    return fit(model, row, np.concatenate([np.zeros(0, np.int16), *lists]), toxic, prior)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
