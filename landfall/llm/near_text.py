@@ -187,9 +187,10 @@ def _grouped(docs: DataFrame, words: int) -> DataFrame:
     prints = staged(fingerprints(docs, words), "fingerprints")
     distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
     roots = group_roots(near_links(distinct)).withColumnRenamed("id", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = distinct.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(names, "root").select("fingerprint", "component_id"), "fingerprint")
+    named = rooted.join(names.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 3) -> DataFrame:
@@ -219,7 +220,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
                     "text-groups")
     first = groups.where("doc_id = component_id")
     twice = first.groupBy("doc_id").count().where("count > 1")
-    repeated = staged(first.join(twice, "doc_id", "left_semi").select("doc_id", "text_key").distinct(), "repeated-documents")
+    repeated = staged(first.join(twice.hint("merge"), "doc_id", "left_semi").select("doc_id", "text_key").distinct(), "repeated-documents")
 
     def among(keys: DataFrame, how: str) -> DataFrame:
         same = (docs["doc_id"] == keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["text_key"])
