@@ -11,13 +11,11 @@ audit and its late-record log, keyed by landing file.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.plans.fact import FACT_COLUMNS, decode_arrivals, time_dimension
 from landfall.plans.quality import landing_audit, late_records
-from landfall.plans.star import extend_time_table
+from landfall.plans.star import extend_time_table, run_concurrently
 from landfall.sources import sinks
 from landfall.streaming.landing import read_landing, run_available, with_part
 
@@ -28,27 +26,18 @@ FACT_PARTITIONS = ("Year", "Month", *SOURCE)
 def load_batch(spark: SparkSession, raw: DataFrame, output: str) -> None:
     """Adds one batch of raw records (see ``with_part``) to the fact, time table and side outputs.
 
-    The batch is read once into executor memory; the four writes are
-    independent and run as concurrent Spark jobs.
+    The four writes are independent and run as concurrent Spark jobs. Each scans the landing
+    files for its own columns, which takes less memory than holding whole records between them.
     """
-    raw = raw.persist()
-    try:
-        fact = decode_arrivals(raw, *SOURCE, "landed_at")
-        writes = [
-            lambda: sinks.overwrite_partitions(fact.select(*FACT_COLUMNS, *SOURCE),
-                                               f"{output}/immigrations_table", FACT_PARTITIONS,
-                                               rebalance=False),
-            lambda: extend_time_table(spark, time_dimension(raw), f"{output}/time_table"),
-            lambda: sinks.overwrite_partitions(landing_audit(fact, "landing_part"),
-                                               f"{output}/landing_file_audit", SOURCE, rebalance=False),
-            lambda: sinks.overwrite_partitions(late_records(fact, "landing_part"),
-                                               f"{output}/late_record_log", SOURCE),
-        ]
-        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            for done in [pool.submit(w) for w in writes]:
-                done.result()
-    finally:
-        raw.unpersist()
+    fact = decode_arrivals(raw, *SOURCE, "landed_at")
+    run_concurrently([
+        lambda: sinks.overwrite_partitions(fact.select(*FACT_COLUMNS, *SOURCE), f"{output}/immigrations_table",
+                                           FACT_PARTITIONS, rebalance=False),
+        lambda: extend_time_table(spark, time_dimension(raw), f"{output}/time_table"),
+        lambda: sinks.overwrite_partitions(landing_audit(fact, "landing_part"), f"{output}/landing_file_audit",
+                                           SOURCE, rebalance=False),
+        lambda: sinks.overwrite_partitions(late_records(fact, "landing_part"), f"{output}/late_record_log", SOURCE),
+    ])
 
 
 def run_incremental_load(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,

@@ -222,3 +222,14 @@ def test_first_versions_do_not_depend_on_batch_size(spark, workdir):
     assert results[0] == results[1]
     assert {(r[0], r[12]) for r in results[0].elements()} == {(7, "f1"), (8, "f2")}
     assert sum(results[0].values()) == 2
+
+
+def test_incremental_load_holds_no_records_in_memory(spark, workdir, monkeypatch):
+    landing, out, _ = _dirs(workdir)
+    write_landing_file(spark, landing, "f1", [record(1, 3, "AAA", D(2016, 3, 10), landing_file="f1")], 1)
+    raw = with_part(spark.read.parquet(f"{landing}/f1.parquet"))
+    held = []
+    monkeypatch.setattr(type(raw), "persist", lambda df, *level: held.append(df.columns) or df)
+    incremental.load_batch(spark, raw, out)
+    assert incremental.loaded_fact(spark, out).count() == 1
+    assert not [columns for columns in held if "cicid" in columns]
