@@ -10,7 +10,7 @@ can write to will do.
 
 from __future__ import annotations
 
-import os
+import codecs
 import sys
 import zlib
 from collections.abc import Iterator
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from landfall.llm.bpe import byte_of_char
 from landfall.llm.common import table, text_slices, tokenizer_text
 from landfall.session import scratch_path
 
@@ -31,7 +32,8 @@ BLOCK_IDS = 1 << 20
 SLICE_BYTES = 1 << 21
 KEPT_WORDS = 1 << 19
 SAMPLE = 64
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The byte-level pre-tokenizer's split pattern, its commonest case first.
+WORDS = r" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCKS = ("part int, block int, first long, n_ids long, width int, doc_ids array<long>, ids binary, "
           "low_bits int, low binary, high binary, samples binary")
 
@@ -79,18 +81,46 @@ class EliasFano:
         return (places - np.arange(self.count)) << self.low_bits | self._low(0, self.count)
 
 
+class WordIds(dict):
+    """The ids of each word as bytes, found with the tokenizers library when a word is first asked for.
+
+    Once KEPT_WORDS are held they become the older half, which only words met again leave for the
+    newer one; the rest is dropped when that is full too. So rare words never add up in memory.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.model = tokenizer.model
+        self.special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        chars = byte_of_char()
+        self.chars = "".join(sorted(chars, key=chars.__getitem__))
+        self.older: dict[str, bytes] = {}
+
+    def _encode(self, word: str) -> bytes:
+        if word in self.special:
+            return self.special[word].to_bytes(4, "little")
+        tokens = self.model.tokenize(codecs.charmap_decode(word.encode(), "strict", self.chars)[0])
+        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._encode(word)
+        if len(self) >= KEPT_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes texts with the tokenizers library, each distinct word once while it is kept."""
 
     def __init__(self, tokenizer: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known = WordIds(Tokenizer.from_str(tokenizer))
+        self.special = list(self.known.special)
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.words = regex.compile(WORDS)
-        self.known: dict[str, np.ndarray] = {}
 
     def _words(self, text: str) -> list[str]:
         if not any(s in text for s in self.special):
@@ -98,14 +128,8 @@ class WordEncoder:
         return [word for piece in self.split.split(text)
                 for word in ([piece] if piece in self.special else self.words.findall(piece))]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self._words(t) for t in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self._words(text))), "<u4")
 
 
 def word_encoder(tokenizer: str) -> WordEncoder:
@@ -147,8 +171,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
             encoder, at = encoder or word_encoder(tokenizer), 0
             for texts in text_slices(batch["text"], SLICE_BYTES):
                 doc_ids += batch["doc_id"].slice(at, len(texts)).to_pylist()
-                for ids in encoder.encode([t or "" for t in texts.to_pylist()]):
-                    parts.append(np.append(ids, np.uint32(end_id)))
+                for text in texts.to_pylist():
+                    parts.append(np.append(encoder.encode(text or ""), np.uint32(end_id)))
                     size += len(parts[-1])
                 at += len(texts)
                 if size >= BLOCK_IDS:
@@ -181,9 +205,10 @@ def _read(spark: SparkSession, path: str, column: str, result) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):         # one block at a time in memory
+                row = batch.slice(i, 1).to_pylist()[0]
                 bounds = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"], row["samples"])
-                ends = np.array([bounds.select(i) for i in range(bounds.count)], np.int64)
+                ends = bounds.values()
                 ids = np.frombuffer(row["ids"], f"<u{row['width']}")
                 starts = np.r_[0, ends[:-1]]
                 yield pa.record_batch([
