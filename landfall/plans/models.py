@@ -8,7 +8,7 @@ levels, not by the number of arrivals.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from landfall.functions.calendar import days_between, years_between
 from landfall.operators.lookup import BROADCAST_MAX_ROWS
 from landfall.plans.fact import arrivals_fact
+from landfall.session import scratch_path
 
 FORECAST_YEAR = 2016
 TRAIN_MONTHS = tuple(range(1, 10))
@@ -114,9 +115,15 @@ def training_groups(labelled: DataFrame) -> DataFrame:
 
 
 def fit_long_stay_model(labelled_features: DataFrame):
-    """Fits the long-stay pipeline on grouped training rows (months 1-9)."""
+    """Fits the long-stay pipeline on grouped training rows (months 1-9).
+
+    The model is saved and loaded again: a freshly fitted one holds a training summary with its
+    session, which can't be sent to tasks once the session has observed a query.
+    """
     train = training_groups(labelled_features.where(F.col("Month").isin(*TRAIN_MONTHS))).checkpoint()
-    return long_stay_pipeline().fit(train)
+    path = scratch_path(train.sparkSession, "long-stay-model")
+    long_stay_pipeline().fit(train).save(path)
+    return PipelineModel.load(path)
 
 
 def predict_long_stays(fact: DataFrame) -> DataFrame:

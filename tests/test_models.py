@@ -1,6 +1,7 @@
 """Quality of the forecast, the long-stay classifier and the port clusters."""
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from landfall.plans import models
@@ -35,6 +36,14 @@ def test_long_stay_classifier_auc(spark, sf001):
     assert auc >= 0.70
 
 
+def test_long_stays_are_predicted_in_a_session_that_has_observed_a_query(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1))).count()
+    rows = [(month, visa, "air", 30.0, float(visa == "3")) for month in (1, 12) for visa in "123"]
+    features = spark.createDataFrame(rows, "Month int, f_visa string, f_mode string, f_age double, label double")
+    scored = models.fit_long_stay_model(features).transform(features.withColumn("weight", F.lit(1.0)))
+    assert scored.where("(prediction = 1) != (f_visa = '3')").count() == 0
+
+
 def test_port_clusters_cover_every_port_once(spark, sf001):
     out = models.port_origin_clusters(spark, sf001)
     ports = arrivals_fact(spark, sf001).where(F.col("port_code").isNotNull()).select("port_code").distinct()
